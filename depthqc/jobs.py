@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthqc.operators import audit, cohort, manifest, publication, report
+from depthqc.operators import annotate, audit, cohort, gtf, manifest, panel, publication, report
 from depthqc.sources import read_table
 
 
@@ -146,3 +146,72 @@ def manifest_region_report(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_manifest_entries(spark: SparkSession, root: str) -> DataFrame:
     return manifest.stale_manifest_entries(_manifest(spark, root), _thresholds(spark, root))
+
+
+# --- Panel annotation --------------------------------------------------------
+
+def _targets(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "targets")
+
+
+def _map_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "transcript_map_lines")
+
+
+def annotate_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Named target lines with ``<gene>.<name>_<chrom>:<start>-<end>`` names."""
+    return annotate.annotated_panel(_targets(spark, root), _map_lines(spark, root))
+
+
+def filtered_transcript_map(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.filtered_transcript_map(_targets(spark, root), _map_lines(spark, root))
+
+
+def gene_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.gene_lookup(filtered_transcript_map(spark, root))
+
+
+def transcript_map_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.transcript_map_conflicts(_map_lines(spark, root))
+
+
+def unmapped_target_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.unmapped_target_transcripts(_targets(spark, root), gene_lookup(spark, root))
+
+
+def gene_target_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.gene_target_catalog(annotate_targets(spark, root))
+
+
+def transcript_version_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return annotate.transcript_version_mismatches(_targets(spark, root), _map_lines(spark, root))
+
+
+def gtf_transcript_map(spark: SparkSession, root: str) -> DataFrame:
+    return gtf.gtf_transcript_map(read_table(spark, root, "gtf_lines"))
+
+
+def gtf_record_validation(spark: SparkSession, root: str) -> DataFrame:
+    return gtf.gtf_record_validation(read_table(spark, root, "gtf_lines"))
+
+
+def annotation_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    return gtf.annotation_release_diff(read_table(spark, root, "gtf_lines"), _map_lines(spark, root))
+
+
+# --- Panel intervals -----------------------------------------------------------
+
+def target_validation(spark: SparkSession, root: str) -> DataFrame:
+    return panel.target_validation(_targets(spark, root), read_table(spark, root, "contigs"))
+
+
+def target_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return panel.target_overlap_pairs(_targets(spark, root))
+
+
+def panel_footprint(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_footprint(_targets(spark, root))
+
+
+def exon_overlap_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return panel.exon_overlap_clusters(_targets(spark, root))
