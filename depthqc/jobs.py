@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthqc.operators import annotate, audit, cohort, gtf, manifest, panel, publication, report
+from depthqc.operators import alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report
 from depthqc.sources import read_table
 
 
@@ -215,3 +215,130 @@ def panel_footprint(spark: SparkSession, root: str) -> DataFrame:
 
 def exon_overlap_clusters(spark: SparkSession, root: str) -> DataFrame:
     return panel.exon_overlap_clusters(_targets(spark, root))
+
+
+# --- Reads and depth -----------------------------------------------------------
+
+# Share of fragments kept by the quick sampled depth estimate.
+DOWNSAMPLE_FRACTION = 0.1
+
+
+def _reads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "alignments")
+
+
+def _contigs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "contigs")
+
+
+def _target_histogram(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
+    targets = _targets(spark, root) if targets is None else targets
+    runs = depth.depth_tile_runs(_reads(spark, root), _contigs(spark, root), targets)
+    return depth.target_depth_histogram(runs, targets)
+
+
+def filter_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records that count toward depth."""
+    return alignments.filter_alignments(_reads(spark, root))
+
+
+def aligned_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Reference intervals each kept record's CIGAR covers."""
+    return alignments.aligned_blocks(alignments.filter_alignments(_reads(spark, root)))
+
+
+def merge_mate_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Covered intervals with proper-pair mate overlaps counted once."""
+    return alignments.covered_intervals(_reads(spark, root))
+
+
+def read_flag_summary(spark: SparkSession, root: str) -> DataFrame:
+    return alignments.read_flag_summary(_reads(spark, root))
+
+
+def alignment_validation(spark: SparkSession, root: str) -> DataFrame:
+    return alignments.alignment_validation(_reads(spark, root), _contigs(spark, root))
+
+
+def depth_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal equal-depth runs per sample over every dictionary contig."""
+    contigs = _contigs(spark, root)
+    runs = depth.depth_tile_runs(_reads(spark, root), contigs)
+    return depth.maximal_runs(runs, contigs)
+
+
+def pileup_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return depth.pileup_hotspots(depth_runs(spark, root))
+
+
+def overlap_targets(spark: SparkSession, root: str) -> DataFrame:
+    return depth.overlap_targets(_target_histogram(spark, root), _targets(spark, root))
+
+
+def threshold_counts_from_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample and target line: bases at depth >= 0, 1, 10, 20, 30, 100."""
+    return depth.threshold_counts(_target_histogram(spark, root), _targets(spark, root))
+
+
+def region_mean_depth(spark: SparkSession, root: str) -> DataFrame:
+    return depth.region_mean_depth(_target_histogram(spark, root), _targets(spark, root))
+
+
+def coverage_uniformity(spark: SparkSession, root: str) -> DataFrame:
+    return depth.coverage_uniformity(_target_histogram(spark, root), _targets(spark, root))
+
+
+def approx_target_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return depth.target_depth_quantiles(_target_histogram(spark, root), _targets(spark, root))
+
+
+def _scoped(spark: SparkSession, root: str) -> DataFrame:
+    targets, contigs = _targets(spark, root), _contigs(spark, root)
+    runs = depth.depth_tile_runs(_reads(spark, root), contigs, targets)
+    return depth.scope_histograms(runs, depth.target_depth_histogram(runs, targets), targets, contigs)
+
+
+def depth_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return depth.depth_distribution(_scoped(spark, root))
+
+
+def depth_summary(spark: SparkSession, root: str) -> DataFrame:
+    return depth.depth_summary(_scoped(spark, root))
+
+
+def low_coverage_intervals(spark: SparkSession, root: str) -> DataFrame:
+    targets, contigs = _targets(spark, root), _contigs(spark, root)
+    runs = depth.depth_tile_runs(_reads(spark, root), contigs, targets)
+    return depth.low_coverage_intervals(runs, targets)
+
+
+def gene_mean_depth(spark: SparkSession, root: str) -> DataFrame:
+    annotated = annotate_targets(spark, root)
+    return depth.gene_mean_depth(_target_histogram(spark, root), annotated)
+
+
+def on_target_rate(spark: SparkSession, root: str) -> DataFrame:
+    footprint = panel.panel_footprint(_targets(spark, root))
+    return depth.on_target_rate(alignments.covered_intervals(_reads(spark, root)), footprint)
+
+
+def approx_distinct_fragments(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct read ids per sample (1% target error)."""
+    from pyspark.sql import functions as F
+
+    kept = _reads(spark, root).filter(alignments.counts_toward_depth())
+    return kept.groupBy("sample").agg(
+        F.approx_count_distinct("read_id", rsd=0.01).cast("double").alias("fragments"))
+
+
+def downsampled_mean_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Mean target depth from a tenth of each sample's fragments."""
+    reads, contigs, targets = _reads(spark, root), _contigs(spark, root), _targets(spark, root)
+    sampled = depth.sample_fragments(alignments.covered_intervals(reads), DOWNSAMPLE_FRACTION)
+    runs = depth.depth_tile_runs(reads, contigs, targets, intervals=sampled)
+    return depth.downsampled_mean_depth(depth.target_depth_histogram(runs, targets), targets, DOWNSAMPLE_FRACTION)
+
+
+def target_capture_efficiency_model(spark: SparkSession, root: str) -> DataFrame:
+    targets = _targets(spark, root)
+    return depth.capture_efficiency(depth.region_mean_depth(_target_histogram(spark, root, targets), targets), targets)
