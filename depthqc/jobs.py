@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthqc.operators import alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report
+from depthqc.operators import (
+    alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report, samples,
+)
 from depthqc.sources import read_table
 
 
@@ -342,3 +344,19 @@ def downsampled_mean_depth(spark: SparkSession, root: str) -> DataFrame:
 def target_capture_efficiency_model(spark: SparkSession, root: str) -> DataFrame:
     targets = _targets(spark, root)
     return depth.capture_efficiency(depth.region_mean_depth(_target_histogram(spark, root, targets), targets), targets)
+
+
+# --- Submissions -------------------------------------------------------------------
+
+def cram_sample_ids(spark: SparkSession, root: str) -> DataFrame:
+    return samples.cram_sample_ids(read_table(spark, root, "sample_sheet"))
+
+
+def batch_intake_summary(spark: SparkSession, root: str) -> DataFrame:
+    return samples.batch_intake_summary(read_table(spark, root, "sample_sheet"))
+
+
+def run_completion_check(spark: SparkSession, root: str) -> DataFrame:
+    return samples.run_completion_check(
+        read_table(spark, root, "sample_sheet"), _reads(spark, root),
+        _thresholds(spark, root), read_table(spark, root, "manifest_lines"))
