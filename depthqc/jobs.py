@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthqc.operators import (
-    alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report, samples,
+    alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report, risk, samples,
 )
+from depthqc.plans import cohort as cohort_run
+from depthqc.plans.upsert import merge_batches
+from depthqc.session import scratch_path
+from depthqc.streaming import ingest
 from depthqc.sources import read_table
 
 
@@ -360,3 +364,74 @@ def run_completion_check(spark: SparkSession, root: str) -> DataFrame:
     return samples.run_completion_check(
         read_table(spark, root, "sample_sheet"), _reads(spark, root),
         _thresholds(spark, root), read_table(spark, root, "manifest_lines"))
+
+
+# --- Cohort runs ----------------------------------------------------------------------
+
+def cohort_depth_qc(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of every sample to the 30X region report over the annotated panel."""
+    return cohort_run.cohort_report(_reads(spark, root), _contigs(spark, root), _targets(spark, root),
+                                    _map_lines(spark, root), by="region")
+
+
+def cohort_gene_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of every sample to the 30X gene report over the annotated panel."""
+    return cohort_run.cohort_report(_reads(spark, root), _contigs(spark, root), _targets(spark, root),
+                                    _map_lines(spark, root), by="gene_name")
+
+
+def resume_cohort_qc(spark: SparkSession, root: str) -> DataFrame:
+    """The resumable cohort run, publishing into a fresh folder of the shared
+    checkpoint location; returns the report rebuilt from published samples."""
+    out = scratch_path(spark, "cohort-run")
+    return cohort_run.run_cohort(spark, _reads(spark, root), _contigs(spark, root), _targets(spark, root),
+                                 _map_lines(spark, root), out, "cohort")
+
+
+def wide_classification_workbook(spark: SparkSession, root: str) -> DataFrame:
+    """The classification and score sheets side by side: one row per anchor
+    region, a status column and a ``score_`` column per sample."""
+    sheets = cohort_run.report_sheets(region_coverage_report(spark, root), "region")
+    return sheets["classification"].join(sheets["scores"], "region", "left").orderBy("region")
+
+
+def exon_failure_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed 30X failure risk of each target line from past reports."""
+    return risk.failure_risk(_targets(spark, root), _thresholds(spark, root))
+
+
+# --- Incremental and streaming ---------------------------------------------------------
+
+def incremental_threshold_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each publication folder as one batch (latest folder first) into a
+    fresh cohort table and return its current rows."""
+    from pyspark.sql import functions as F
+
+    rows = _thresholds(spark, root).withColumn("folder", publication.publication_folder("file_path"))
+    folders = sorted((r["folder"] for r in rows.select("folder").distinct().collect()), reverse=True)
+    batches = [rows.filter(F.col("folder") == f).drop("folder") for f in folders]
+    return merge_batches(spark, scratch_path(spark, "threshold-store"), batches)
+
+
+def streaming_region_report(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "stream-region-report")
+    ingest.region_report_stream(ingest.table_stream(spark, root, "threshold_counts"), folder, f"{folder}/_checkpoint")
+    return ingest.read_region_report(spark, folder)
+
+
+def streaming_daily_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "stream-daily-ingest")
+    ingest.daily_ingest_stream(ingest.table_stream(spark, root, "threshold_counts"), folder, f"{folder}/_checkpoint")
+    return ingest.read_daily_ingest(spark, folder)
+
+
+def streaming_read_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "stream-read-counts")
+    ingest.read_counts_stream(ingest.table_stream(spark, root, "alignments"), folder, f"{folder}/_checkpoint")
+    return ingest.read_read_counts(spark, folder)
+
+
+def streaming_manifest_paths(spark: SparkSession, root: str) -> DataFrame:
+    folder = scratch_path(spark, "stream-manifest")
+    ingest.manifest_paths_stream(ingest.table_stream(spark, root, "manifest_lines"), folder, f"{folder}/_checkpoint")
+    return ingest.read_manifest_paths(spark, folder)

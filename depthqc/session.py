@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,3 +60,14 @@ def bounded_array(df: DataFrame, value, max_items: int, what: str):
         F.size(arr) <= F.lit(max_items), arr
     ).otherwise(F.raise_error(F.lit(f"{what} exceeds {max_items} entries")))
     return df.select(guarded.alias("items")).scalar()
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet dataset at ``path``, or an empty frame of ``schema`` when no
+    dataset was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema)
+        raise
