@@ -39,13 +39,21 @@ def counts_toward_depth() -> Column:
     )
 
 
+# Partitioning of kept records: one fragment's records land in one task, so
+# the de-duplication and the mate merge share a single shuffle, and a hot
+# sample spreads over its read ids.
+FRAGMENT_KEY = ("sample", "chrom", "read_id")
+
+
 def filter_alignments(reads: DataFrame) -> DataFrame:
     """Distinct records that count toward depth, columns unchanged.
 
-    The filter runs before the de-duplication so excluded records never reach
-    the shuffle.
+    The filter runs before the shuffle, so excluded records never reach it.
+    Rows are hash-partitioned by fragment and de-duplicated there: exact
+    repeats are rare, so a map-side partial de-duplication would only cost
+    time, and the fragment partitioning is what the mate merge needs next.
     """
-    return reads.filter(counts_toward_depth()).dropDuplicates()
+    return reads.filter(counts_toward_depth()).repartition(*FRAGMENT_KEY).dropDuplicates()
 
 
 def reference_length(cigar: Column) -> Column:
@@ -114,20 +122,21 @@ def _merge_sorted(intervals: Column) -> Column:
 def merge_mate_overlaps(blocks: DataFrame) -> DataFrame:
     """Blocks with the bases shared by the two mates of a proper pair once.
 
-    Blocks of properly paired, non-supplementary records are unioned per
-    ``(sample, chrom, read_id)``; the groups hold one fragment's blocks, so
-    they stay small however skewed the samples are.  Other blocks pass
-    through unchanged.
+    One aggregation per fragment ``(sample, chrom, read_id)`` -- the
+    partitioning the kept records already have, so no shuffle -- collects
+    the fragment's blocks: those of properly paired, non-supplementary
+    records are unioned into maximal intervals (overlapping or touching),
+    all other blocks pass through unchanged.  A fragment holds a handful of
+    blocks, however skewed the samples are.
     """
     paired = has_flag(PAIRED_PROPERLY) & ~has_flag(SUPPLEMENTARY)
-    single = blocks.filter(~paired).select("sample", "read_id", "chrom", "start_pos", "end_pos")
-    merged = (
-        blocks.filter(paired)
-        .groupBy("sample", "chrom", "read_id")
-        .agg(F.collect_list(F.struct("start_pos", "end_pos")).alias("ivs"))
-        .select("sample", "read_id", "chrom", F.inline(_merge_sorted(F.col("ivs"))))
+    iv = F.struct("start_pos", "end_pos")
+    grouped = blocks.groupBy(*FRAGMENT_KEY).agg(
+        F.collect_list(F.when(paired, iv)).alias("mates"),
+        F.collect_list(F.when(~paired, iv)).alias("others"),
     )
-    return single.unionByName(merged)
+    union = F.when(F.size("mates") > 0, _merge_sorted(F.col("mates"))).otherwise(F.col("mates"))
+    return grouped.select("sample", "read_id", "chrom", F.inline(F.concat(union, F.col("others"))))
 
 
 def covered_intervals(reads: DataFrame) -> DataFrame:

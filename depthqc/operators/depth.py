@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +148,13 @@ def known_runs(runs: DataFrame, contigs: DataFrame) -> DataFrame:
 
 
 def maximal_runs(runs: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
-    """Maximal equal-depth runs per sample over every dictionary contig."""
+    """Maximal equal-depth runs per sample over every dictionary contig.
+
+    Runs are merged inside tiles, then only runs touching a tile edge --
+    at most two per tile -- are stitched per ``(sample, chrom)``.  The
+    tile-merged runs feed both the interior and the edge branch, so they are
+    persisted once rather than recomputed from the reads.
+    """
     inside = known_runs(runs, contigs)
     w = Window.partitionBy("sample", "chrom", "tile").orderBy("start_pos")
     fresh = F.coalesce(F.lag("depth").over(w) != F.col("depth"), F.lit(True))
@@ -155,7 +162,7 @@ def maximal_runs(runs: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WI
         inside.withColumn("grp", F.sum(fresh.cast("bigint")).over(w))
         .groupBy("sample", "chrom", "tile", "grp", "length")
         .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.first("depth").alias("depth"))
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     lo_edge = (F.col("start_pos") == F.col("tile") * width) & (F.col("start_pos") > 0)
     hi_edge = (F.col("end_pos") == (F.col("tile") + 1) * width) & (F.col("end_pos") < F.col("length"))
     edge = lo_edge | hi_edge
