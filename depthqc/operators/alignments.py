@@ -185,9 +185,11 @@ def read_flag_summary(reads: DataFrame) -> DataFrame:
     """Per-sample flag census over distinct records.
 
     One aggregation over all columns counts each distinct record and its
-    copies; the per-sample sums then run on the (much smaller) distinct rows.
+    copies (partitioned by fragment, as repeats are rare a map-side partial
+    count would not shrink the data); the per-sample sums then run on the
+    distinct rows with partial aggregation.
     """
-    copies = reads.groupBy(*ALIGNMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = reads.repartition(*FRAGMENT_KEY).groupBy(*ALIGNMENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     primary_like = (F.col("flag").bitwiseAND(F.lit(UNMAPPED | SECONDARY | SUPPLEMENTARY)) == 0)
     return copies.groupBy("sample").agg(
         F.count(F.lit(1)).alias("records"),

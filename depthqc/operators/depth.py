@@ -45,6 +45,9 @@ DEPTH_THRESHOLDS: tuple[int, ...] = (0, 1, 10, 20, 30, 100)
 MAX_SCAFFOLD_SPANS = 1_000_000
 # Target lines a broadcast of the panel may hold.
 MAX_BROADCAST_TARGETS = 5_000_000
+# Bases per bin of the run-to-target join: a run meets only the targets of
+# its own bins, a handful even in gene-dense stretches.
+JOIN_BIN_WIDTH = 1_000
 
 
 def _tile(pos: Column, width: int) -> Column:
@@ -185,29 +188,48 @@ def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def target_pieces(targets: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
-    """Targets split into the tiles they touch.  An empty target keeps one
-    piece at its start, so it still meets exactly one run per sample."""
+def target_pieces(targets: DataFrame, width: int = JOIN_BIN_WIDTH) -> DataFrame:
+    """Targets split into the bins of ``width`` bases they touch.  An empty
+    target keeps one piece at its start (``reach = start + 1``), so it still
+    meets exactly one run per sample."""
     t = targets.select("ord", "chrom", "start_pos", "end_pos",
                        F.greatest(F.col("end_pos"), F.col("start_pos") + 1).alias("reach"))
-    return t.withColumn("tile", F.explode(F.sequence(_tile(F.col("start_pos"), width), _tile(F.col("reach") - 1, width))))
+    return t.withColumn("bin", F.explode(F.sequence(_tile(F.col("start_pos"), width), _tile(F.col("reach") - 1, width))))
 
 
-def run_target_overlaps(runs: DataFrame, targets: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
+def run_target_overlaps(runs: DataFrame, targets: DataFrame, width: int = DEPTH_TILE_WIDTH,
+                        bin_width: int = JOIN_BIN_WIDTH) -> DataFrame:
     """``(sample, ord, depth, start_pos, end_pos, bases)`` for each tile run
     meeting each target; ``bases`` is the overlap length (0 for the single
-    row an empty target gets)."""
+    row an empty target gets).
+
+    Runs are first kept only in tiles holding a target (a semi-join on a
+    bounded tile list), then runs and targets meet on ``(chrom, bin)``.  A
+    pair spanning several bins is counted only in the bin where the overlap
+    starts, so no base is counted twice.
+    """
     pieces = broadcast_bounded(
-        target_pieces(targets, width).select(
-            "ord", F.col("chrom").alias("t_chrom"), F.col("tile").alias("t_tile"),
+        target_pieces(targets, bin_width).select(
+            "ord", F.col("chrom").alias("t_chrom"), F.col("bin").alias("t_bin"),
             F.col("start_pos").alias("t_start"), F.col("end_pos").alias("t_end"), "reach"),
         MAX_BROADCAST_TARGETS)
-    r = runs.select("sample", "chrom", "tile", "start_pos", "end_pos", "depth")
+    panel_tiles = F.broadcast(
+        targets.select("chrom", F.explode(F.sequence(
+            _tile(F.col("start_pos"), width),
+            _tile(F.greatest(F.col("end_pos"), F.col("start_pos") + 1) - 1, width))).alias("tile")).distinct())
+    r = (
+        runs.select("sample", "chrom", "tile", "start_pos", "end_pos", "depth")
+        .join(panel_tiles, ["chrom", "tile"], "left_semi")
+        .withColumn("bin", F.explode(F.sequence(_tile(F.col("start_pos"), bin_width),
+                                                _tile(F.col("end_pos") - 1, bin_width))))
+    )
+    first_shared = F.greatest(F.col("start_pos"), F.col("t_start"))
     cond = (
-        (F.col("chrom") == F.col("t_chrom")) & (F.col("tile") == F.col("t_tile"))
+        (F.col("chrom") == F.col("t_chrom")) & (F.col("bin") == F.col("t_bin"))
         & (F.col("start_pos") < F.col("reach")) & (F.col("t_start") < F.col("end_pos"))
+        & (_tile(first_shared, bin_width) == F.col("bin"))
     )
-    s = F.greatest(F.col("start_pos"), F.col("t_start"))
+    s = first_shared
     e = F.least(F.col("end_pos"), F.col("t_end"))
     return r.join(pieces, cond, "inner").select(
         "sample", "ord", "depth",
@@ -216,13 +238,14 @@ def run_target_overlaps(runs: DataFrame, targets: DataFrame, width: int = DEPTH_
     )
 
 
-def target_depth_histogram(runs: DataFrame, targets: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
+def target_depth_histogram(runs: DataFrame, targets: DataFrame, width: int = DEPTH_TILE_WIDTH,
+                           bin_width: int = JOIN_BIN_WIDTH) -> DataFrame:
     """``(sample, ord, depth, bases)``: bases of each target line at each depth.
 
     Every (sample, target line) pair has at least one row.
     """
     return (
-        run_target_overlaps(runs, targets, width)
+        run_target_overlaps(runs, targets, width, bin_width)
         .groupBy("sample", "ord", "depth").agg(F.sum("bases").alias("bases"))
     )
 
@@ -384,24 +407,24 @@ def pileup_hotspots(maximal: DataFrame, top: int = 10, width: int = DEPTH_TILE_W
     ).filter(F.col("rank") <= top).select("sample", "rank", "chrom", "start_pos", "end_pos", "depth")
 
 
-def on_target_rate(intervals: DataFrame, footprint: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
+def on_target_rate(intervals: DataFrame, footprint: DataFrame, bin_width: int = JOIN_BIN_WIDTH) -> DataFrame:
     """Per sample: covered bases, those inside the merged panel, and their ratio.
 
     ``footprint`` holds disjoint panel intervals, so summing overlaps never
-    counts a base twice.  Intervals meet the footprint on ``(chrom, tile)``.
+    counts a base twice.  Intervals meet the footprint on ``(chrom, bin)``;
+    a pair is counted in the bin holding its first shared base.
     """
     pieces = intervals.select("sample", "chrom", "start_pos", "end_pos").withColumn(
-        "tile", F.explode(F.sequence(_tile(F.col("start_pos"), width), _tile(F.col("end_pos") - 1, width))))
+        "bin", F.explode(F.sequence(_tile(F.col("start_pos"), bin_width), _tile(F.col("end_pos") - 1, bin_width))))
     panel = footprint.select(
         "chrom", F.col("start_pos").alias("p_start"), F.col("end_pos").alias("p_end")
-    ).withColumn("tile", F.explode(F.sequence(_tile(F.col("p_start"), width), _tile(F.col("p_end") - 1, width))))
-    tile_lo, tile_hi = F.col("tile") * width, (F.col("tile") + 1) * width
-    s = F.greatest(F.col("start_pos"), F.col("p_start"), tile_lo)
-    e = F.least(F.col("end_pos"), F.col("p_end"), tile_hi)
+    ).withColumn("bin", F.explode(F.sequence(_tile(F.col("p_start"), bin_width), _tile(F.col("p_end") - 1, bin_width))))
+    s = F.greatest(F.col("start_pos"), F.col("p_start"))
+    e = F.least(F.col("end_pos"), F.col("p_end"))
     inside = (
-        pieces.join(broadcast_bounded(panel, MAX_BROADCAST_TARGETS), ["chrom", "tile"], "inner")
-        .select("sample", F.greatest(e - s, F.lit(0)).alias("bases"))
-        .groupBy("sample").agg(F.sum("bases").alias("on_target_bases"))
+        pieces.join(broadcast_bounded(panel, MAX_BROADCAST_TARGETS), ["chrom", "bin"], "inner")
+        .filter((e > s) & (_tile(s, bin_width) == F.col("bin")))
+        .groupBy("sample").agg(F.sum(e - s).alias("on_target_bases"))
     )
     aligned = intervals.groupBy("sample").agg(F.sum(F.col("end_pos") - F.col("start_pos")).alias("aligned_bases"))
     return aligned.join(inside, "sample", "left").select(

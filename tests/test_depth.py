@@ -17,13 +17,13 @@ def _sorted(df: pd.DataFrame, keys) -> pd.DataFrame:
     return df.sort_values(list(keys)).reset_index(drop=True)
 
 
-@pytest.mark.parametrize("width", [100_000, 1_000_003])
-def test_threshold_counts_match_per_base_oracle(spark, sf001, width):
+@pytest.mark.parametrize("width,bin_width", [(100_000, 1_000), (1_000_003, 17)])
+def test_threshold_counts_match_per_base_oracle(spark, sf001, width, bin_width):
     reads = read_table(spark, sf001, "alignments")
     contigs = read_table(spark, sf001, "contigs")
     targets = read_table(spark, sf001, "targets")
     runs = depth.depth_tile_runs(reads, contigs, targets, width=width)
-    got = depth.threshold_counts(depth.target_depth_histogram(runs, targets, width), targets).toPandas()
+    got = depth.threshold_counts(depth.target_depth_histogram(runs, targets, width, bin_width), targets).toPandas()
     want = brute_depth.threshold_counts(reads.toPandas(), contigs.toPandas(), targets.toPandas())
     cols = ["sample", "ord", "x0", "x1", "x10", "x20", "x30", "x100"]
     pd.testing.assert_frame_equal(_sorted(got[cols], ["sample", "ord"]), _sorted(want[cols], ["sample", "ord"]),
@@ -78,11 +78,11 @@ def test_hand_worked_runs(spark, width):
     assert got == sorted(H3_RUNS)
 
 
-@pytest.mark.parametrize("width", [7, 1000])
-def test_hand_worked_targets(spark, width):
+@pytest.mark.parametrize("width,bin_width", [(7, 3), (7, 1000), (1000, 1), (1000, 1000)])
+def test_hand_worked_targets(spark, width, bin_width):
     reads, contigs, targets = _h3(spark)
     runs = depth.depth_tile_runs(reads, contigs, targets, width=width)
-    hist = depth.target_depth_histogram(runs, targets, width)
+    hist = depth.target_depth_histogram(runs, targets, width, bin_width)
     counts = depth.threshold_counts(hist, targets, thresholds=(0, 1, 2, 3))
     got = {r["ord"]: (r["x0"], r["x1"], r["x2"], r["x3"]) for r in counts.collect()}
     assert got == {1: (10, 9, 7, 1), 2: (4, 3, 0, 0), 3: (5, 0, 0, 0)}
@@ -126,3 +126,20 @@ def test_cigar_blocks_and_mate_merge(spark):
     merged = alignments.merge_mate_overlaps(blocks)
     got = sorted((r["read_id"], r["start_pos"], r["end_pos"]) for r in merged.collect())
     assert ("r3", 102, 109) in got and len(got) == 5
+
+
+def test_on_target_rate_matches_per_base_count(spark, sf001):
+    reads = read_table(spark, sf001, "alignments")
+    targets = read_table(spark, sf001, "targets")
+    from depthqc.operators import panel
+
+    got = {r["sample"]: (r["aligned_bases"], r["on_target_bases"])
+           for r in depth.on_target_rate(alignments.covered_intervals(reads), panel.panel_footprint(targets), 37).collect()}
+    iv = alignments.covered_intervals(reads).toPandas()
+    panel_bases = {}
+    for t in targets.toPandas().itertuples(index=False):
+        panel_bases.setdefault(t.chrom, set()).update(range(int(t.start_pos), int(t.end_pos)))
+    for sample, g in iv.groupby("sample"):
+        inside = sum(len(panel_bases.get(r.chrom, set()).intersection(range(int(r.start_pos), int(r.end_pos))))
+                     for r in g.itertuples(index=False))
+        assert got[sample] == (int((g["end_pos"] - g["start_pos"]).sum()), inside)
