@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthqc.operators.alignments import covered_intervals, kept_samples
-from depthqc.session import bounded_array
+from depthqc.session import bounded_array, broadcast_bounded
 
 # Bases per genome tile: a tile's events must fit comfortably in one task.
 DEPTH_TILE_WIDTH = 100_000
@@ -182,12 +182,6 @@ def maximal_runs(runs: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WI
     return interior.unionByName(stitched)
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave
-    the join strategy to the planner (a shuffle join on the join keys)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def target_pieces(targets: DataFrame, width: int = JOIN_BIN_WIDTH) -> DataFrame:
     """Targets split into the bins of ``width`` bases they touch.  An empty
     target keeps one piece at its start (``reach = start + 1``), so it still

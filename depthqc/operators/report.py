@@ -31,6 +31,32 @@ MULTI_THRESHOLDS: tuple[int, ...] = (1, 10, 20, 30, 100)
 MAX_SHEET_SAMPLES = 200_000
 
 
+def parse_thresholds(spec: str | int | Sequence[int]) -> tuple[int, ...]:
+    """Thresholds from ``30``, ``(20, 30)`` or text such as ``"20, 30"``."""
+    if isinstance(spec, int):
+        return (spec,)
+    if isinstance(spec, str):
+        parts = [p.strip() for p in spec.split(",")]
+        if not all(p.isdigit() for p in parts):
+            raise ValueError(f"thresholds must be whole numbers separated by commas, got {spec!r}")
+        return tuple(int(p) for p in parts)
+    return tuple(int(t) for t in spec)
+
+
+def select_thresholds(rows: DataFrame, thresholds: str | int | Sequence[int] = (30,),
+                      keep: Sequence[str] = ("sample", "chrom", "start_pos", "end_pos", "region")) -> DataFrame:
+    """``keep`` columns, ``x0`` and ``x<t>`` for each requested threshold.
+
+    A requested count the rows do not carry is an error naming the column,
+    raised before any work starts.
+    """
+    wanted = ["x0", *[f"x{t}" for t in parse_thresholds(thresholds) if t != 0]]
+    absent = [c for c in wanted if c not in rows.columns]
+    if absent:
+        raise ValueError(f"threshold counts not present: {', '.join(absent)}")
+    return rows.select(*[c for c in keep if c in rows.columns], *dict.fromkeys(wanted))
+
+
 def _guarded_sum(value: F.Column, *needed: str) -> F.Column:
     """``sum(value)``, or NULL when any of ``needed`` is NULL in the group."""
     any_null = F.col(needed[0]).isNull()
@@ -66,13 +92,13 @@ def with_gene_name(rows: DataFrame, source: str = "region") -> DataFrame:
 
 def region_report(threshold_rows: DataFrame, threshold: int = 30) -> DataFrame:
     """The deployed report: per sample and exact region text, at ``threshold``."""
-    resolved = resolve_current(threshold_rows, "sample", "region")
+    resolved = select_thresholds(resolve_current(threshold_rows, "sample", "region"), threshold)
     return deficit_summary(resolved, "region", threshold)
 
 
 def gene_report(threshold_rows: DataFrame, threshold: int = 30) -> DataFrame:
     """Per sample and gene (region text before its first dot), at ``threshold``."""
-    resolved = with_gene_name(resolve_current(threshold_rows))
+    resolved = with_gene_name(select_thresholds(resolve_current(threshold_rows), threshold))
     return deficit_summary(resolved, "gene_name", threshold)
 
 
@@ -98,13 +124,13 @@ def multi_threshold_summary(rows: DataFrame, key: str, thresholds: Sequence[int]
 
 
 def multi_threshold_gene_report(threshold_rows: DataFrame, thresholds: Sequence[int] = MULTI_THRESHOLDS) -> DataFrame:
-    resolved = with_gene_name(resolve_current(threshold_rows))
-    return multi_threshold_summary(resolved, "gene_name", thresholds)
+    resolved = with_gene_name(select_thresholds(resolve_current(threshold_rows), thresholds))
+    return multi_threshold_summary(resolved, "gene_name", parse_thresholds(thresholds))
 
 
 def multi_threshold_region_deficit(threshold_rows: DataFrame, thresholds: Sequence[int] = MULTI_THRESHOLDS) -> DataFrame:
-    resolved = resolve_current(threshold_rows, "sample", "region")
-    return multi_threshold_summary(resolved, "region", thresholds).drop("score")
+    resolved = select_thresholds(resolve_current(threshold_rows, "sample", "region"), thresholds)
+    return multi_threshold_summary(resolved, "region", parse_thresholds(thresholds)).drop("score")
 
 
 def anchored_long(report: DataFrame, key: str, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

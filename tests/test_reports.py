@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from depthqc import jobs
@@ -102,3 +104,17 @@ def test_higher_threshold_never_smaller_deficit_on_valid_rows(spark, sf01):
                    & (F.col("a.threshold") < F.col("b.threshold")))
     assert pairs.count() > 0
     assert pairs.filter(F.col("b.deficit") > F.col("a.deficit")).count() == 0
+
+
+def test_threshold_selection_parses_lists_and_names_missing_counts(spark):
+    assert report.parse_thresholds("20, 30") == (20, 30)
+    assert report.parse_thresholds(30) == (30,)
+    rows = spark.createDataFrame([("S", "chr1", 0, 10, "G.e1", 10, 8, 7)],
+                                 "sample string, chrom string, start_pos bigint, end_pos bigint, region string, "
+                                 "x0 bigint, x20 bigint, x30 bigint")
+    assert report.select_thresholds(rows, "20, 30").columns == [
+        "sample", "chrom", "start_pos", "end_pos", "region", "x0", "x20", "x30"]
+    with pytest.raises(ValueError, match="x100"):
+        report.select_thresholds(rows, (30, 100))
+    with pytest.raises(ValueError):
+        report.parse_thresholds("30X")
