@@ -32,17 +32,19 @@ def _unquote(c: Column) -> Column:
     return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
-def parse_transcript_map(lines: DataFrame) -> DataFrame:
+def parse_transcript_map(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(ord, gene, transcript)`` per parsable map line, repeats kept.
 
-    A line splits at its first ';'; each field is trimmed of spaces, tabs and
-    CR and loses one enclosing pair of double quotes.  Lines without ';' or
-    with an empty field are skipped.
+    A line splits at its first ``sep`` (``;`` in source maps, ``:`` in the
+    filtered map this library writes); each field is trimmed of spaces, tabs
+    and CR and loses one enclosing pair of double quotes.  Lines without
+    ``sep`` or with an empty field are skipped.
     """
     text = F.col("line")
-    has_sep = F.instr(text, ";") > 0
-    gene = _unquote(strip_edges(F.substring_index(text, ";", 1), MAP_FIELD_WHITESPACE))
-    transcript = _unquote(strip_edges(F.expr("substr(line, instr(line, ';') + 1)"), MAP_FIELD_WHITESPACE))
+    has_sep = F.instr(text, sep) > 0
+    gene = _unquote(strip_edges(F.substring_index(text, sep, 1), MAP_FIELD_WHITESPACE))
+    rest = F.substring(text, F.instr(text, sep) + F.lit(len(sep)), F.length(text))
+    transcript = _unquote(strip_edges(rest, MAP_FIELD_WHITESPACE))
     return (
         lines.filter(has_sep)
         .select("ord", gene.alias("gene"), transcript.alias("transcript"))
