@@ -50,6 +50,19 @@ MAX_BROADCAST_TARGETS = 5_000_000
 JOIN_BIN_WIDTH = 1_000
 
 
+def group_hash(*keys: str) -> Column:
+    """64-bit hash of ``keys``, put first in a window's or aggregation's keys
+    with the exact keys after it.
+
+    Sorts compare an 8-byte prefix of their first key; sample names and read
+    ids often share long prefixes (``SMP0000001``), which would leave every
+    comparison to the full rows.  The hash makes the prefix decide almost
+    every comparison, and the exact keys behind it keep groups exact even
+    when two hashes collide.
+    """
+    return F.xxhash64(*keys).alias("key_hash")
+
+
 def _tile(pos: Column, width: int) -> Column:
     return F.floor(pos / F.lit(width)).cast("bigint")
 
@@ -114,9 +127,10 @@ def tile_runs(events: DataFrame) -> DataFrame:
     ``(sample, chrom, tile, start_pos, end_pos, depth)``."""
     at_pos = (
         events.repartition("sample", "chrom", "tile")
-        .groupBy("sample", "chrom", "tile", "pos").agg(F.sum("delta").alias("delta"))
+        .groupBy(group_hash("sample", "chrom", "tile"), "sample", "chrom", "tile", "pos")
+        .agg(F.sum("delta").alias("delta"))
     )
-    w = Window.partitionBy("sample", "chrom", "tile").orderBy("pos")
+    w = Window.partitionBy("key_hash", "sample", "chrom", "tile").orderBy("pos")
     return (
         at_pos.select(
             "sample", "chrom", "tile",
