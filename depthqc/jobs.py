@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depthqc.operators import (
     alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report, risk, samples,
+    sexcheck,
 )
 from depthqc.plans import cohort as cohort_run
 from depthqc.plans.upsert import merge_batches
@@ -328,6 +329,14 @@ def on_target_rate(spark: SparkSession, root: str) -> DataFrame:
     return depth.on_target_rate(alignments.covered_intervals(_reads(spark, root)), footprint)
 
 
+def sample_sex_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, depth on chrX and chrY relative to the autosomes and the
+    inferred karyotype, to catch swapped or mislabelled samples."""
+    reads = _reads(spark, root)
+    return sexcheck.sex_chromosome_dosage(
+        alignments.covered_intervals(reads), _contigs(spark, root), alignments.kept_samples(reads))
+
+
 def approx_distinct_fragments(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct read ids per sample (1% target error)."""
     from pyspark.sql import functions as F
