@@ -238,6 +238,12 @@ def _contigs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "contigs")
 
 
+def _target_overlaps(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
+    targets = _targets(spark, root) if targets is None else targets
+    runs = depth.depth_tile_runs(_reads(spark, root), _contigs(spark, root), targets)
+    return depth.run_target_overlaps(runs, targets)
+
+
 def _target_histogram(spark: SparkSession, root: str, targets: DataFrame | None = None) -> DataFrame:
     targets = _targets(spark, root) if targets is None else targets
     runs = depth.depth_tile_runs(_reads(spark, root), _contigs(spark, root), targets)
@@ -284,11 +290,11 @@ def overlap_targets(spark: SparkSession, root: str) -> DataFrame:
 
 def threshold_counts_from_alignments(spark: SparkSession, root: str) -> DataFrame:
     """Per sample and target line: bases at depth >= 0, 1, 10, 20, 30, 100."""
-    return depth.threshold_counts(_target_histogram(spark, root), _targets(spark, root))
+    return depth.threshold_counts(_target_overlaps(spark, root), _targets(spark, root))
 
 
 def region_mean_depth(spark: SparkSession, root: str) -> DataFrame:
-    return depth.region_mean_depth(_target_histogram(spark, root), _targets(spark, root))
+    return depth.region_mean_depth(_target_overlaps(spark, root), _targets(spark, root))
 
 
 def coverage_uniformity(spark: SparkSession, root: str) -> DataFrame:
@@ -356,7 +362,7 @@ def downsampled_mean_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def target_capture_efficiency_model(spark: SparkSession, root: str) -> DataFrame:
     targets = _targets(spark, root)
-    return depth.capture_efficiency(depth.region_mean_depth(_target_histogram(spark, root, targets), targets), targets)
+    return depth.capture_efficiency(depth.region_mean_depth(_target_overlaps(spark, root, targets), targets), targets)
 
 
 # --- Submissions -------------------------------------------------------------------

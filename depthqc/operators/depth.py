@@ -258,15 +258,21 @@ def target_depth_histogram(runs: DataFrame, targets: DataFrame, width: int = DEP
     )
 
 
-def threshold_counts(histogram: DataFrame, targets: DataFrame,
+def threshold_counts(overlaps: DataFrame, targets: DataFrame,
                      thresholds: Sequence[int] = DEPTH_THRESHOLDS) -> DataFrame:
     """Per sample and target line: bases at depth >= t for each threshold;
-    ``x0`` is the line's length (0 for empty lines)."""
+    ``x0`` is the line's length (0 for empty lines).
+
+    ``overlaps`` holds ``(sample, ord, depth, bases)`` rows: the run-target
+    overlaps themselves or their per-depth histogram.  The counts are sums,
+    so both give the same result; passing the overlaps needs one shuffle on
+    ``(sample, ord)``, with partial sums before it.
+    """
     sums = [
         F.sum(F.when(F.col("depth") >= t, F.col("bases")).otherwise(0)).alias(f"x{t}")
         for t in thresholds if t > 0
     ]
-    per_target = histogram.groupBy("sample", "ord").agg(*sums)
+    per_target = overlaps.groupBy("sample", "ord").agg(*sums)
     lines = targets.select("ord", "chrom", "start_pos", "end_pos", F.col("name").alias("region"))
     x0 = F.greatest(F.col("end_pos") - F.col("start_pos"), F.lit(0)).alias("x0")
     counts = [x0 if t == 0 else F.col(f"x{t}") for t in thresholds]
@@ -275,7 +281,10 @@ def threshold_counts(histogram: DataFrame, targets: DataFrame,
 
 
 def region_mean_depth(histogram: DataFrame, targets: DataFrame) -> DataFrame:
-    """Mean depth over each target line, uncovered bases counting as zero."""
+    """Mean depth over each target line, uncovered bases counting as zero.
+
+    Like ``threshold_counts``, it takes the overlaps or their histogram.
+    """
     total = histogram.groupBy("sample", "ord").agg(F.sum(F.col("depth") * F.col("bases")).alias("sum_depth"))
     lines = targets.select("ord", "name", (F.col("end_pos") - F.col("start_pos")).alias("length"))
     return total.join(lines, "ord", "inner").select(

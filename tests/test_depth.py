@@ -18,12 +18,14 @@ def _sorted(df: pd.DataFrame, keys) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("width,bin_width", [(100_000, 1_000), (1_000_003, 17)])
-def test_threshold_counts_match_per_base_oracle(spark, sf001, width, bin_width):
+@pytest.mark.parametrize("source", ["histogram", "overlaps"])
+def test_threshold_counts_match_per_base_oracle(spark, sf001, width, bin_width, source):
     reads = read_table(spark, sf001, "alignments")
     contigs = read_table(spark, sf001, "contigs")
     targets = read_table(spark, sf001, "targets")
     runs = depth.depth_tile_runs(reads, contigs, targets, width=width)
-    got = depth.threshold_counts(depth.target_depth_histogram(runs, targets, width, bin_width), targets).toPandas()
+    build = depth.target_depth_histogram if source == "histogram" else depth.run_target_overlaps
+    got = depth.threshold_counts(build(runs, targets, width, bin_width), targets).toPandas()
     want = brute_depth.threshold_counts(reads.toPandas(), contigs.toPandas(), targets.toPandas())
     cols = ["sample", "ord", "x0", "x1", "x10", "x20", "x30", "x100"]
     pd.testing.assert_frame_equal(_sorted(got[cols], ["sample", "ord"]), _sorted(want[cols], ["sample", "ord"]),
