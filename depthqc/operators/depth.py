@@ -341,26 +341,31 @@ def target_depth_quantiles(histogram: DataFrame, targets: DataFrame,
 
 
 def scope_histograms(runs: DataFrame, histogram: DataFrame, targets: DataFrame, contigs: DataFrame) -> DataFrame:
-    """``(sample, scope, chrom, depth, bases)`` for the 'global' scope (every
+    """``(sample, chrom, depth, bases, scope)`` for the 'global' scope (every
     dictionary contig) and the 'region' scope (non-empty target lines on
-    dictionary contigs), with ``chrom = 'total'`` rows summing each scope."""
-    genome = (
-        known_runs(runs, contigs)
-        .groupBy("sample", "chrom", "depth")
-        .agg(F.sum(F.col("end_pos") - F.col("start_pos")).alias("bases"))
-        .withColumn("scope", F.lit("global"))
-    )
+    dictionary contigs), with ``chrom = 'total'`` rows summing each scope.
+
+    ``histogram`` holds ``(sample, ord, depth, bases)``: run-target overlaps
+    or their per-depth histogram.  Per-contig and total rows come from one
+    aggregation over grouping sets, so the runs are not computed again for
+    the totals.
+    """
+    genome = known_runs(runs, contigs).select(
+        "sample", F.lit("global").alias("scope"), "chrom", "depth",
+        (F.col("end_pos") - F.col("start_pos")).alias("bases"))
     lines = targets.filter(F.col("end_pos") > F.col("start_pos")).join(
         contigs.select("chrom"), "chrom", "left_semi").select("ord", "chrom")
-    region = (
-        histogram.join(F.broadcast(lines), "ord", "inner")
-        .groupBy("sample", "chrom", "depth").agg(F.sum("bases").alias("bases"))
-        .withColumn("scope", F.lit("region"))
+    region = histogram.join(F.broadcast(lines), "ord", "inner").select(
+        "sample", F.lit("region").alias("scope"), "chrom", "depth", "bases")
+    keys = ["sample", "scope", "chrom", "depth"]
+    sums = genome.unionByName(region).groupingSets(
+        [keys, ["sample", "scope", "depth"]], *keys
+    ).agg(F.sum("bases").alias("bases"), F.grouping("chrom").alias("is_total"))
+    return sums.filter(F.col("bases") > 0).select(
+        "sample",
+        F.when(F.col("is_total") == 1, F.lit("total")).otherwise(F.col("chrom")).alias("chrom"),
+        "depth", "bases", "scope",
     )
-    both = genome.unionByName(region)
-    total = both.groupBy("sample", "scope", "depth").agg(F.sum("bases").alias("bases")).withColumn(
-        "chrom", F.lit("total"))
-    return both.unionByName(total).filter(F.col("bases") > 0)
 
 
 def depth_distribution(scoped: DataFrame) -> DataFrame:

@@ -92,10 +92,12 @@ def test_hand_worked_targets(spark, width, bin_width):
     assert means == pytest.approx({1: 1.7, 2: 0.75, 3: 0.0})
 
 
-def test_hand_worked_summary(spark):
+@pytest.mark.parametrize("source", ["histogram", "overlaps"])
+def test_hand_worked_summary(spark, source):
     reads, contigs, targets = _h3(spark)
     runs = depth.depth_tile_runs(reads, contigs, targets, width=7)
-    scoped = depth.scope_histograms(runs, depth.target_depth_histogram(runs, targets, 7), targets, contigs)
+    build = depth.target_depth_histogram if source == "histogram" else depth.run_target_overlaps
+    scoped = depth.scope_histograms(runs, build(runs, targets, 7), targets, contigs)
     summary = {(r["scope"], r["chrom"]): (r["length"], r["bases"], r["min_depth"], r["max_depth"])
                for r in depth.depth_summary(scoped).collect()}
     assert summary == {
@@ -145,3 +147,49 @@ def test_on_target_rate_matches_per_base_count(spark, sf001):
         inside = sum(len(panel_bases.get(r.chrom, set()).intersection(range(int(r.start_pos), int(r.end_pos))))
                      for r in g.itertuples(index=False))
         assert got[sample] == (int((g["end_pos"] - g["start_pos"]).sum()), inside)
+
+
+def test_depth_summary_matches_per_base_oracle(spark, sf001):
+    reads = read_table(spark, sf001, "alignments")
+    contigs = read_table(spark, sf001, "contigs")
+    targets = read_table(spark, sf001, "targets")
+    runs = depth.depth_tile_runs(reads, contigs, targets)
+    scoped = depth.scope_histograms(runs, depth.run_target_overlaps(runs, targets), targets, contigs)
+    got = {(r["sample"], r["scope"], r["chrom"]): (r["length"], r["bases"], r["min_depth"], r["max_depth"])
+           for r in depth.depth_summary(scoped).collect()}
+
+    samples, per_base = brute_depth.base_depth(reads.toPandas(), contigs.toPandas())
+    lengths = {r.chrom: int(r.length) for r in contigs.toPandas().itertuples(index=False) if r.length > 0}
+    lines = [(t.chrom, int(t.start_pos), int(t.end_pos)) for t in targets.toPandas().itertuples(index=False)
+             if t.end_pos > t.start_pos and t.chrom in lengths]
+    want = {}
+
+    def add(key, depths):
+        if depths:
+            old = want.get(key, (0, 0, None, None))
+            want[key] = (old[0] + len(depths), old[1] + sum(depths),
+                         min(depths) if old[2] is None else min(old[2], min(depths)),
+                         max(depths) if old[3] is None else max(old[3], max(depths)))
+
+    for sample in samples:
+        for chrom, length in lengths.items():
+            counter = per_base.get((sample, chrom), {})
+            depths = [counter.get(p, 0) for p in range(length)] if length <= 2_000_000 else None
+            if depths is None:
+                covered = sum(counter.values())
+                d_min = 0 if len(counter) < length else min(counter.values())
+                d_max = max(counter.values(), default=0)
+                for key in ((sample, "global", chrom), (sample, "global", "total")):
+                    old = want.get(key, (0, 0, None, None))
+                    want[key] = (old[0] + length, old[1] + covered,
+                                 d_min if old[2] is None else min(old[2], d_min),
+                                 d_max if old[3] is None else max(old[3], d_max))
+            else:
+                add((sample, "global", chrom), depths)
+                add((sample, "global", "total"), depths)
+        for chrom, start, end in lines:
+            counter = per_base.get((sample, chrom), {})
+            depths = [counter.get(p, 0) for p in range(start, end)]
+            add((sample, "region", chrom), depths)
+            add((sample, "region", "total"), depths)
+    assert got == want
