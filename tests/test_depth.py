@@ -193,3 +193,15 @@ def test_depth_summary_matches_per_base_oracle(spark, sf001):
             add((sample, "region", chrom), depths)
             add((sample, "region", "total"), depths)
     assert got == want
+
+
+def test_threshold_counts_on_dirty_tables_match_per_base_oracle(spark, odd):
+    reads = read_table(spark, odd, "alignments")
+    contigs = read_table(spark, odd, "contigs")
+    targets = read_table(spark, odd, "targets")
+    runs = depth.depth_tile_runs(reads, contigs, targets)
+    got = depth.threshold_counts(depth.run_target_overlaps(runs, targets), targets).toPandas()
+    want = brute_depth.threshold_counts(reads.toPandas(), contigs.toPandas(), targets.toPandas())
+    cols = ["sample", "ord", "x0", "x1", "x10", "x20", "x30", "x100"]
+    pd.testing.assert_frame_equal(_sorted(got[cols], ["sample", "ord"]), _sorted(want[cols], ["sample", "ord"]),
+                                  check_dtype=False)
