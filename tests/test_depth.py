@@ -149,10 +149,12 @@ def test_on_target_rate_matches_per_base_count(spark, sf001):
         assert got[sample] == (int((g["end_pos"] - g["start_pos"]).sum()), inside)
 
 
-def test_depth_summary_matches_per_base_oracle(spark, sf001):
-    reads = read_table(spark, sf001, "alignments")
-    contigs = read_table(spark, sf001, "contigs")
-    targets = read_table(spark, sf001, "targets")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_depth_summary_matches_per_base_oracle(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    reads = read_table(spark, root, "alignments")
+    contigs = read_table(spark, root, "contigs")
+    targets = read_table(spark, root, "targets")
     runs = depth.depth_tile_runs(reads, contigs, targets)
     scoped = depth.scope_histograms(runs, depth.run_target_overlaps(runs, targets), targets, contigs)
     got = {(r["sample"], r["scope"], r["chrom"]): (r["length"], r["bases"], r["min_depth"], r["max_depth"])
