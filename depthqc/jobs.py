@@ -129,6 +129,16 @@ def rerun_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return publication.rerun_status_changes(_thresholds(spark, root))
 
 
+def cohort_report_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Region status changes between the two publication folders written
+    last (typically a batch and its re-run after a pipeline change)."""
+    rows = _thresholds(spark, root)
+    folders = publication.latest_folders(rows, 2)
+    if len(folders) < 2:
+        return publication.report_status_changes(rows, "", "")
+    return publication.report_status_changes(rows, old_folder=folders[1], new_folder=folders[0])
+
+
 def threshold_invariant_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.threshold_invariant_audit(_thresholds(spark, root))
 

@@ -139,6 +139,47 @@ def rerun_status_changes(rows: DataFrame, threshold: int = 30) -> DataFrame:
         .filter(F.col("n") == 2)
         .select("file_path", "label", F.when(F.col("pos") == 1, "new").otherwise("old").alias("side"))
     )
+    return _status_changes(rows, pair, threshold)
+
+
+def report_status_changes(rows: DataFrame, old_folder: str, new_folder: str, threshold: int = 30) -> DataFrame:
+    """Regions whose status differs between two cohort reports' publications.
+
+    ``old_folder`` and ``new_folder`` are publication folders (see
+    ``publication_folder``).  In each, a label's current file is its latest
+    one (ties to the greatest path); labels published in both folders are
+    compared region by region, as ``rerun_status_changes`` compares files.
+    Used to re-validate a cohort after a panel or pipeline change.
+    """
+    files = file_times(rows).withColumn("folder", publication_folder("file_path"))
+    sides = files.filter(F.col("folder").isin(old_folder, new_folder)).withColumn(
+        "side", F.when(F.col("folder") == F.lit(new_folder), "new").otherwise("old"))
+    latest_first = Window.partitionBy("label", "side").orderBy(F.desc("file_time"), F.desc("file_path"))
+    pair = (
+        sides.withColumn("pos", F.row_number().over(latest_first))
+        .filter(F.col("pos") == 1)
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("label")))
+        .filter(F.col("n") == 2)
+        .select("file_path", "label", "side")
+    )
+    return _status_changes(rows, pair, threshold)
+
+
+def latest_folders(rows: DataFrame, count: int = 2) -> list[str]:
+    """The ``count`` publication folders written last (by their latest
+    ``written_at``, ties to the greatest name), newest first.
+
+    One row per folder reaches the driver, a handful at most.
+    """
+    folders = rows.groupBy(publication_folder("file_path").alias("folder")).agg(
+        F.max("written_at").alias("folder_time"))
+    return [r["folder"] for r in folders.orderBy(F.desc("folder_time"), F.desc("folder")).limit(count).collect()]
+
+
+def _status_changes(rows: DataFrame, pair: DataFrame, threshold: int) -> DataFrame:
+    """Per (label, region) of the ``old`` and ``new`` files named in ``pair``
+    (``file_path, label, side``): the rows whose status differs, a region
+    present on one side only counting as a change."""
     xt = f"x{threshold}"
     per_region = (
         rows.join(pair, "file_path", "inner")
