@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthqc.llm import byte_pairs, simhash
+from depthqc.llm import byte_pairs, simhash, suffixes
 from depthqc.sources import read_table
 
 
@@ -29,3 +29,9 @@ def token_round_trip(spark: SparkSession, root: str, ranks: str = "byte_bpe_mult
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"))
     return byte_pairs.decode_ids(digested, vocabulary, keep_ids=False).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that the corpus repeats."""
+    left = suffixes.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), length=400, keep_text=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
