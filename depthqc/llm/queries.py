@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthqc.llm import byte_pairs, simhash, suffixes
+from depthqc.llm import byte_pairs, decontamination, simhash, suffixes, toxicity
+from depthqc.llm.samples import labelled_sample
+from depthqc.llm.texts import fold
 from depthqc.sources import read_table
 
 
@@ -35,3 +37,20 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that the corpus repeats."""
     left = suffixes.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), length=400, keep_text=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """A row for each document and benchmark item that it holds."""
+    found = decontamination.find_leaks(
+        read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"), keep_text=False)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of four documents in five, with its offending sentences."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, read_table(spark, root, "labels"), "toxic", toxicity.TRAINING_DOCUMENTS, fold("doc_id", 5) != 0)
+    scored = toxicity.score_toxicity(docs, toxicity.train(sample), keep_text=False)
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
