@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthqc.llm import byte_pairs, decontamination, simhash, suffixes, toxicity
+from depthqc.llm import (
+    additive_quality, byte_pairs, decontamination, language_filters, quality_limits, recurrent_model, simhash, suffixes, token_lengths, toxicity,
+)
 from depthqc.llm.samples import labelled_sample
 from depthqc.llm.texts import fold
 from depthqc.sources import read_table
@@ -54,3 +56,43 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def context_limits(spark: SparkSession, root: str, ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
+    """For a context limit of each occurring length: documents that fit, and tokens left when longer ones are cut."""
+    vocabulary = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], ranks))
+    docs = read_table(spark, root, "documents").select("text")
+    return token_lengths.length_histogram(token_lengths.token_lengths(docs, vocabulary, keep_text=False))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log-likelihood under a recurrent model and under word counts, learned from four documents in five."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 1
+    scored = recurrent_model.score_documents(docs, docs.where(~held_out), keep_text=False)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's quality, learned from the labels of four documents in five."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = additive_quality.learn_quality(docs, read_table(spark, root, "labels"), fold("doc_id", 5) != 0)
+    scored = additive_quality.score_quality(docs, model, keep_text=False)
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from the texts and languages of two documents in three."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 3) == 1
+    known = language_filters.learn_languages(docs.where(~held_out))
+    found = language_filters.identify_languages(docs.select("doc_id", "text"), known, keep_text=False)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The writing figures of each document and whether it keeps to what is usual for its source and language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return quality_limits.apply_quality_rules(docs, keep_text=False).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source", "n_lines")

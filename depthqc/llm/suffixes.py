@@ -307,13 +307,20 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     return whole.unionByName(edges).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -> DataFrame:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of each character that loses one."""
+    first = np.flatnonzero(data & 0xC0 != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True, as_text: bool = False) -> DataFrame:
     """``docs`` without the bytes that a repeated string of ``length`` bytes covers.
 
     A string repeats if it also starts anywhere else, in the same document or
     another, overlaps included; no string crosses documents.  Adds ``kept
     binary`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``
-    (removed runs).  Null texts count as empty.  Rows repeated with id and text
+    (removed runs).  With ``as_text``, ``kept`` is a string, and a character
+    that loses a byte goes as a whole.  Null texts count as empty.  Rows repeated with id and text
     repeat each other's strings.
     """
     keyed = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_hash", "starts").withColumn("text_hash", F.xxhash64("text"))
@@ -333,10 +340,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True) -
                 first, last = (x.to_numpy() for x in starts.values.flatten())
                 edges = np.bincount(first, minlength=len(text) + 1) - np.bincount(last + length, minlength=len(text) + 1)
                 gone = np.cumsum(edges)[:-1] > 0
+                if as_text:
+                    gone = _whole_characters(np.frombuffer(text, np.uint8), gone)
                 kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                 counts.append((len(text), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())))
-            return [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))]
+            return [pa.array(kept, pa.binary()).cast(pa.string() if as_text else pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))]
 
         return compute
 
-    return with_text_columns(joined, make, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", False, source="repeats")
+    return with_text_columns(joined, make, f"kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint", False, source="repeats")

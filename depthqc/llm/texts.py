@@ -32,6 +32,14 @@ def list_array(values: np.ndarray, sizes: Iterable[int]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {x.lower() for x in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(
     docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], columns: str, keep_text: bool = True,
     source: str = "text",
