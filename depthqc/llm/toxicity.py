@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from depthqc.llm.texts import bytes_list, with_text_columns
 
 #: Labelled documents that the model is fitted on at most.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 5_000
 
 _ENDS = b".!?\n"
 _LETTERS = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -51,7 +51,9 @@ def train(sample: list[tuple[bytes, int]], steps: int = 150, rate: float = 0.25,
         return SentenceModel(20.0 if len(labels) and labels.all() else -20.0, {})
     known: dict[bytes, tuple[int, ...]] = {}
     features, sentences, owner = [], [], []
+    documents = np.zeros(FEATURES, np.int32)
     for k, (text, _) in enumerate(sample):
+        here = len(features)
         for sentence in text.translate(_CLEAN).split(b"\n"):
             words = set(sentence.split())
             if words:
@@ -59,11 +61,13 @@ def train(sample: list[tuple[bytes, int]], steps: int = 150, rate: float = 0.25,
                 features.append(np.fromiter(row, np.int32, len(row)))
                 sentences.append(len(row))
                 owner.append(k)
+        if features[here:]:
+            documents[np.unique(np.concatenate(features[here:]))] += 1
     feature, sentence = np.concatenate(features), np.repeat(np.arange(len(owner), dtype=np.int32), sentences)
+    del features, known
     owner = np.array(owner)
-    pairs = np.unique(owner[sentence].astype(np.int64) << 32 | feature)
-    often = np.bincount(pairs & 0xFFFFFFFF, minlength=FEATURES) >= LEAST_DOCUMENTS
-    number = np.cumsum(often) - 1
+    often = documents >= LEAST_DOCUMENTS
+    number = (np.cumsum(often) - 1).astype(np.int32)
     used = often[feature]
     feature, sentence = number[feature[used]], sentence[used]
     n = int(often.sum())
