@@ -22,8 +22,8 @@ from depthqc.llm.texts import bytes_list, with_text_columns
 #: Items in one index at most: each index is broadcast, and more items are searched for in further passes.
 INDEXED_ITEMS = 20_000
 
-#: Postings of a term that share an upper bound.
-BLOCK = 16
+#: Postings of a term that share an upper bound, and neighbouring items that share one in the first look at a passage.
+BLOCK, NEIGHBOURS = 16, 4
 
 _K1, _B = 1.2, 0.75
 _WORD_BYTES = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
@@ -55,14 +55,16 @@ class ItemIndex:
     scores: list[list[float]] = field(default_factory=list)
     blocks: list[list[float]] = field(default_factory=list)
     bounds: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    near: tuple[np.ndarray, ...] = ()
     questions: list[set] = field(default_factory=list)
     answers: list[set] = field(default_factory=list)
     longest: int = 1
+    n_texts: int = 0
 
     @classmethod
     def build(cls, texts: list[bytes], threshold: float, n_items: int, mean_words: float, found_in: dict[bytes, int]) -> ItemIndex:
         """``n_items``, ``mean_words`` and ``found_in`` (items by term) are those of the whole benchmark."""
-        index = cls(threshold)
+        index = cls(threshold, n_texts=len(texts))
         for item, text in enumerate(texts):
             words = words_of(text)
             question, answer = question_and_answer(text)
@@ -82,8 +84,27 @@ class ItemIndex:
                 index.scores[term].append(score / own)
         index.blocks = [[max(x[i : i + BLOCK]) for i in range(0, len(x), BLOCK)] for x in index.scores]
         index.bounds = np.array([*map(max, index.scores), 0.0])  # the last one is for words of no item
+        # (term, group of neighbours) by term, each with the greatest score of the term in the group
+        many = [len(x) for x in index.items]
+        key = np.repeat(np.arange(len(many)), many) * len(texts) + np.concatenate([np.empty(0, np.int64), *index.items]).astype(np.int64) // NEIGHBOURS
+        key, first = np.unique(key, return_index=True)
+        most = np.maximum.reduceat(np.concatenate(index.scores), first) if len(first) else np.empty(0)
+        index.near = np.searchsorted(key, np.arange(len(many) + 1) * len(texts)), key % max(1, len(texts)), most
         return index
 
+    def promising(self, terms: np.ndarray, passages: int) -> np.ndarray:
+        """Passages of a text in which some group of neighbouring items could reach the threshold."""
+        known = np.flatnonzero(terms >= 0)
+        part, n = known // self.longest, len(self.items)
+        pairs = np.unique(np.concatenate([part * n + terms[known], (part - 1) * n + terms[known]]))  # a passage has two parts
+        pairs = pairs[(pairs >= 0) & (pairs < passages * n)]
+        begin, group, most = self.near
+        term, groups = pairs % n, -(-self.n_texts // NEIGHBOURS)
+        many = begin[term + 1] - begin[term]
+        at = np.repeat(begin[term] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        sums = np.bincount(np.repeat(pairs // n * groups, many) + group[at], most[at], passages * groups)
+        return np.flatnonzero(sums.reshape(passages, groups).max(axis=1) >= self.threshold - 1e-6)
+
     def search(self, terms: list[int]) -> list[tuple[int, float]]:
         """All items whose score for these different terms reaches the threshold."""
         least, found = self.threshold - 1e-9, []
@@ -140,12 +161,9 @@ class ItemIndex:
         terms = np.array([known(w, -1) for w in words], np.int64)
         step = self.longest
         begin = np.arange(0, max(1, len(words) - step), step)
-        sums = np.concatenate([[0.0], np.cumsum(self.bounds[terms])])
         found: dict[int, tuple[float, float, float]] = {}
-        for i in begin[sums[np.minimum(begin + 2 * step, len(words))] - sums[begin] >= self.threshold - 1e-6].tolist():
+        for i in begin[self.promising(terms, len(begin))].tolist() if self.items else ():
             here = set(terms[i : i + 2 * step].tolist()) - {-1}
-            if self.bounds[list(here)].sum() < self.threshold - 1e-6:
-                continue
             if hits := self.search(sorted(here)):
                 passage = words[i : i + 2 * step]
                 triples, single = _triples(passage) | {tuple(passage[k : k + 2]) for k in range(len(passage))} | {(w,) for w in passage}, set(passage)
