@@ -42,7 +42,7 @@ SENT_WORDS = 300_000
 WIDTH, STRETCH, STRETCH_BYTES, WINDOW = 16, 32, 320, 16
 
 #: Documents of a training task, of one step, steps that a task makes at least, and times that weights are averaged.
-TASK_DOCUMENTS, STEP_DOCUMENTS, LEAST_STEPS, ROUNDS = 20_000, 64, 100, 2
+TASK_DOCUMENTS, STEP_DOCUMENTS, LEAST_STEPS, ROUNDS = 20_000, 64, 16, 2
 
 #: Texts that are scored side by side, and tokens whose predictions are computed at a time.
 SIDE_BY_SIDE, PREDICTED = 1024, 16_384
@@ -247,8 +247,8 @@ def train(net: Network, stretches: np.ndarray, rate: float = 0.1) -> int:
     return steps
 
 
-def _train_window(net: Network, seen: Network, window: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
-    """One Adagrad step on the steps of a window; returns the state behind it."""
+def window_slopes(net: Network, window: np.ndarray, state: np.ndarray) -> tuple[Network, np.ndarray, np.ndarray]:
+    """Gradients of a window's log-likelihood, the rows of ``reads`` that have one, and the state behind it."""
     slopes, trace = Network(net.classes), []
     for k in range(window.shape[1] - 1):
         before = state
@@ -269,12 +269,17 @@ def _train_window(net: Network, seen: Network, window: np.ndarray, state: np.nda
     places = np.maximum(window[:, :-1].T[::-1].ravel(), 0)
     order = np.argsort(places, kind="stable")
     rows, first = np.unique(places[order], return_index=True)
-    slope = np.add.reduceat(np.concatenate(read)[order], first)
-    seen.reads[rows] += slope**2
-    net.reads[rows] += rate * slope / np.sqrt(seen.reads[rows])
+    slopes.reads[rows] = np.add.reduceat(np.concatenate(read)[order], first)
+    return slopes, rows, state
+
+
+def _train_window(net: Network, seen: Network, window: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
+    """One Adagrad step on the steps of a window; returns the state behind it."""
+    slopes, rows, state = window_slopes(net, window, state)
     rest = slice(net.reads.size, None)
-    seen.values[rest] += slopes.values[rest] ** 2
-    net.values[rest] += rate * slopes.values[rest] / np.sqrt(seen.values[rest])
+    for value, slope, held, at in ((net.reads, slopes.reads, seen.reads, rows), (net.values, slopes.values, seen.values, rest)):
+        held[at] += slope[at] ** 2
+        value[at] += rate * slope[at] / np.sqrt(held[at])
     return state
 
 

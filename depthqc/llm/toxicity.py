@@ -43,8 +43,8 @@ def train(sample: list[tuple[bytes, int]], steps: int = 150, rate: float = 0.25,
     """Fit sentence weights to document labels by gradient steps on the noisy-or's likelihood.
 
     ``sparsity`` takes weights that the labels don't support back to zero.
-    Without documents of both labels the model gives every sentence the same
-    low or high probability.
+    Without documents of both labels, or without words, the model gives every
+    sentence the same low or high probability.
     """
     labels = np.array([y > 0 for _, y in sample], bool)
     if not labels.any() or labels.all():
@@ -63,6 +63,8 @@ def train(sample: list[tuple[bytes, int]], steps: int = 150, rate: float = 0.25,
                 owner.append(k)
         if features[here:]:
             documents[np.unique(np.concatenate(features[here:]))] += 1
+    if not features:
+        return SentenceModel(-20.0, {})
     feature, sentence = np.concatenate(features), np.repeat(np.arange(len(owner), dtype=np.int32), sentences)
     del features, known
     owner = np.array(owner)
