@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from depthqc.llm.byte_pairs import SPLIT_PATTERN, PieceEncoder
 from depthqc.llm.texts import text_list, with_text_columns
+from depthqc.session import ensure_checkpoint_dir
 
 #: Neighbouring lengths that are summed in one group before the groups are.
 GROUPED_LENGTHS = 1024
@@ -39,7 +40,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     is the share of documents that fit, so that the first length whose share
     reaches q is the q-quantile.  Rows without a length are left out.
     """
-    counted = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    ensure_checkpoint_dir(lengths.sparkSession)
+    counted = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")).checkpoint()  # read twice below
     counted = counted.withColumn("part", F.floor(F.col("n_tokens") / GROUPED_LENGTHS)).withColumn("sum", F.col("n_tokens") * F.col("documents"))
     parts = counted.groupBy("part").agg(F.sum("documents").alias("part_documents"), F.sum("sum").alias("part_tokens"))
     above = Window.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
