@@ -350,7 +350,8 @@ def sample_sex_check(spark: SparkSession, root: str) -> DataFrame:
     inferred karyotype, to catch swapped or mislabelled samples."""
     reads = _reads(spark, root)
     return sexcheck.sex_chromosome_dosage(
-        alignments.covered_intervals(reads), _contigs(spark, root), alignments.kept_samples(reads))
+        alignments.covered_intervals(reads), _contigs(spark, root), alignments.kept_samples(reads),
+        read_table(spark, root, "targets"))
 
 
 def approx_distinct_fragments(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,15 @@ non-zero Y ratio.  The inferred karyotype can then be checked against the
 sex recorded for the sample: a mismatch points to a swapped or mislabelled
 file.
 
+Capture panels rarely hold as many targets on chrX and chrY as on the
+autosomes, so stretches of the genome on or near a target are left out of both
+the bases and the lengths: only reads that fell beside the panel are compared.
+
 The work is one pass over the depth-contributing intervals: each interval
 is clipped to its contig (a broadcast dictionary of at most 24 contigs, by
-the name patterns below) and summed per sample with map-side partial
-aggregation, so only a few rows per sample and task are shuffled.
+the name patterns below), split at fixed stretches, and summed per sample with
+map-side partial aggregation, so only a few rows per sample and task are
+shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +32,9 @@ Y_NAMES = ("chrY", "Y")
 TWO_X_RATIO = 0.75
 # Y ratio at or above which a sample is taken to carry a Y.
 Y_PRESENT_RATIO = 0.1
+# Bases on each side of a target that its fragments still reach, and bases of a
+# stretch that is left out as a whole.
+TARGET_FLANK, STRETCH = 500, 1_000
 
 
 def _contig_class(chrom: Column) -> Column:
@@ -48,9 +56,18 @@ def karyotype(x_ratio: Column, y_ratio: Column) -> Column:
     )
 
 
-def sex_chromosome_dosage(intervals: DataFrame, contigs: DataFrame, samples: DataFrame) -> DataFrame:
+def _stretches(start: Column, end: Column) -> Column:
+    return F.explode(F.when(end > start, F.sequence(F.floor(start / STRETCH), F.floor((end - 1) / STRETCH))))
+
+
+def _inside(start: Column, end: Column) -> Column:
+    """Bases of ``[start, end)`` in the row's stretch."""
+    return F.least(end, (F.col("stretch") + 1) * STRETCH) - F.greatest(start, F.col("stretch") * STRETCH)
+
+
+def sex_chromosome_dosage(intervals: DataFrame, contigs: DataFrame, samples: DataFrame, targets: DataFrame) -> DataFrame:
     """Per sample: mean depth over the autosomes, chrX and chrY (covered
-    bases inside the contig divided by its length), X and Y relative to the
+    bases away from ``targets``, divided by the length of such stretches), X and Y relative to the
     autosomes, and the inferred karyotype.
 
     ``intervals`` are depth-contributing intervals (mate overlaps counted
@@ -59,13 +76,21 @@ def sex_chromosome_dosage(intervals: DataFrame, contigs: DataFrame, samples: Dat
     """
     dictionary = contigs.select("chrom", "length", _contig_class(F.col("chrom")).alias("cls")).filter(
         F.col("cls").isNotNull() & (F.col("length") > 0))
+    near_start = F.greatest(F.col("start_pos") - TARGET_FLANK, F.lit(0))
+    near_end = F.least(F.col("end_pos") + TARGET_FLANK, F.col("length"))
+    near_targets = targets.select("chrom", "start_pos", "end_pos").join(F.broadcast(dictionary), "chrom").select(
+        "chrom", "length", _stretches(near_start, near_end).alias("stretch")).distinct()
+    left_out = near_targets.groupBy("chrom").agg(F.sum(_inside(F.lit(0), F.col("length"))).alias("left_out"))
+    compared = dictionary.join(left_out, "chrom", "left").withColumn("left", F.col("length") - F.coalesce("left_out", F.lit(0)))
     lengths = {
-        cls: dictionary.select(F.sum(F.when(F.col("cls") == cls, F.col("length")))).scalar()
+        cls: compared.select(F.sum(F.when(F.col("cls") == cls, F.col("left")))).scalar()
         for cls in ("autosome", "x", "y")
     }
-    bases = F.least(F.col("end_pos"), F.col("length")) - F.greatest(F.col("start_pos"), F.lit(0))
+    start, end = F.greatest(F.col("start_pos"), F.lit(0)), F.least(F.col("end_pos"), F.col("length"))
     clipped = intervals.join(F.broadcast(dictionary), "chrom", "inner").select(
-        "sample", "cls", F.greatest(bases, F.lit(0)).alias("bases"))
+        "sample", "chrom", "cls", start.alias("start"), end.alias("end"), _stretches(start, end).alias("stretch")
+    ).join(near_targets, ["chrom", "stretch"], "left_anti").select(
+        "sample", "cls", _inside(F.col("start"), F.col("end")).alias("bases"))
     per_sample = clipped.groupBy("sample").agg(*[
         F.sum(F.when(F.col("cls") == cls, F.col("bases")).otherwise(0)).alias(f"{cls}_bases")
         for cls in ("autosome", "x", "y")

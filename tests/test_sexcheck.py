@@ -36,7 +36,18 @@ READS = [
 ]
 
 
-def _oracle(reads, contigs):
+def _near_targets(targets, lengths):
+    """Places of whole stretches that hold a base within the flank of a target."""
+    found = {}
+    for chrom, start, end in targets:
+        if chrom in lengths:
+            start, end = max(start - sexcheck.TARGET_FLANK, 0), min(end + sexcheck.TARGET_FLANK, lengths[chrom])
+            for k in range(start // sexcheck.STRETCH, (end - 1) // sexcheck.STRETCH + 1 if end > start else 0):
+                found.setdefault(chrom, set()).add(k)
+    return found
+
+
+def _oracle(reads, contigs, targets=()):
     samples, depth = brute_depth.base_depth(reads, contigs)
     lengths = dict(zip(contigs["chrom"], contigs["length"]))
 
@@ -45,22 +56,26 @@ def _oracle(reads, contigs):
             return "autosome"
         return {"chrX": "x", "X": "x", "chrY": "y", "Y": "y"}.get(chrom)
 
-    total = {c: sum(n for ch, n in lengths.items() if cls(ch) == c) for c in ("autosome", "x", "y")}
+    near, wide = _near_targets(targets, lengths), sexcheck.STRETCH
+    total = {
+        c: sum(n - sum(min(n, (k + 1) * wide) - k * wide for k in near.get(ch, ())) for ch, n in lengths.items() if cls(ch) == c)
+        for c in ("autosome", "x", "y")}
     out = {}
     for sample in samples:
         bases = {"autosome": 0, "x": 0, "y": 0}
         for (s, chrom), counter in depth.items():
             if s == sample and cls(chrom):
-                bases[cls(chrom)] += sum(counter.values())
+                bases[cls(chrom)] += sum(n for at, n in counter.items() if at // wide not in near.get(chrom, ()))
         d = {c: bases[c] / total[c] for c in bases}
         ratio = {c: (d[c] / d["autosome"] if d["autosome"] > 0 else None) for c in ("x", "y")}
         out[sample] = (d["autosome"], d["x"], d["y"], ratio["x"], ratio["y"])
     return out
 
 
-def _got(spark, reads, contigs):
+def _got(spark, reads, contigs, targets=None):
+    targets = targets or spark.createDataFrame([], "chrom string, start_pos bigint, end_pos bigint")
     df = sexcheck.sex_chromosome_dosage(
-        alignments.covered_intervals(reads), contigs, alignments.kept_samples(reads))
+        alignments.covered_intervals(reads), contigs, alignments.kept_samples(reads), targets)
     return {r["sample"]: r for r in df.collect()}
 
 
@@ -100,8 +115,25 @@ def test_karyotype_calls(spark):
 def test_whole_table_matches_per_base_sums(spark, sf001):
     reads = read_table(spark, sf001, "alignments")
     contigs = read_table(spark, sf001, "contigs")
-    got = _got(spark, reads, contigs)
-    want = _oracle(reads.toPandas(), contigs.toPandas())
+    targets = read_table(spark, sf001, "targets")
+    got = _got(spark, reads, contigs, targets)
+    panel = [(r.chrom, r.start_pos, r.end_pos) for r in targets.collect()]
+    want = _oracle(reads.toPandas(), contigs.toPandas(), panel)
     assert set(got) == set(want)
     for sample, values in want.items():
         _assert_close(got[sample], values)
+
+
+def test_exome_panel_does_not_hide_the_second_x(spark):
+    """Deep reads on an autosomal target and a few beside the panel everywhere (made up for the test)."""
+    contigs = spark.createDataFrame([("chr1", 100_000), ("chrX", 100_000), ("chrY", 100_000)], CONTIG_SCHEMA)
+    targets = spark.createDataFrame([("chr1", 50_000, 50_200)], "chrom string, start_pos bigint, end_pos bigint")
+    reads = []
+    for sample, x_step, y_step in (("F", 1_000, None), ("M", 2_000, 2_000)):
+        places = [("chr1", 50_000 + k) for k in range(200)] + [("chr1", k) for k in range(0, 100_000, 1_000)]
+        places += [("chrX", k) for k in range(0, 100_000, x_step)]
+        places += [("chrY", k) for k in range(0, 100_000, y_step)] if y_step else []
+        reads += [(sample, f"r{k}", 0, chrom, at, 60, "100M") for k, (chrom, at) in enumerate(places)]
+    got = _got(spark, spark.createDataFrame(reads, READ_SCHEMA), contigs, targets)
+    assert {k: v["karyotype"] for k, v in got.items()} == {"F": "XX", "M": "XY"}
+    assert got["F"]["x_ratio"] == pytest.approx(1.0) and got["M"]["x_ratio"] == pytest.approx(0.5)
