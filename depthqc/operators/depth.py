@@ -8,15 +8,15 @@ holds a whole chromosome:
    gives a +1 event at its start and a -1 event at its end, in its tile.
 2. A scaffold adds 0-delta events at both edges of every tile of every
    contig for every sample, so uncovered stretches become zero-depth runs.
-   The contig dictionary reaches every sample through a size-checked scalar
-   subquery (a reference-genome constant), not a join.
-3. Events are hash-partitioned once by ``(sample, chrom, tile)``; the sum per
-   position and the running sum over positions (a window on the same keys)
-   then need no further shuffle.  A hot sample spreads over its tiles.
+   Samples meet contigs in blocks of contigs.
+3. Events are summed per position, partly before the shuffle, so a deeply
+   sequenced position costs one row per task and not one per read.  The
+   running sum then shuffles by ``(sample, chrom, tile)``: a tile holds at most
+   ``width`` positions however deep it is, and a hot sample spreads over its
+   tiles.
 4. The resulting *tile runs* -- constant-depth stretches clipped to tiles --
    are joined to targets on ``(chrom, tile)`` with an overlap test.  A run
-   lies in one tile, so no base is counted twice.  Targets are the small
-   side and are broadcast after a row-count check.
+   lies in one tile, so no base is counted twice.
 5. Maximal runs (for publication) merge equal neighbours inside tiles, then
    stitch only the runs touching a tile edge, per ``(sample, chrom)``.
 
@@ -29,22 +29,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthqc.operators.alignments import covered_intervals, kept_samples
-from depthqc.session import bounded_array, broadcast_bounded
+from depthqc.session import all_pairs, ensure_checkpoint_dir
 
 # Bases per genome tile: a tile's events must fit comfortably in one task.
 DEPTH_TILE_WIDTH = 100_000
 # Depth thresholds of the per-target counts, as published by depth runs.
 DEPTH_THRESHOLDS: tuple[int, ...] = (0, 1, 10, 20, 30, 100)
-# Contig spans one sample's scaffold may hold (sequence dictionaries hold
-# tens to a few thousand contigs).
-MAX_SCAFFOLD_SPANS = 1_000_000
-# Target lines a broadcast of the panel may hold.
-MAX_BROADCAST_TARGETS = 5_000_000
 # Bases per bin of the run-to-target join: a run meets only the targets of
 # its own bins, a handful even in gene-dense stretches.
 JOIN_BIN_WIDTH = 1_000
@@ -92,8 +86,7 @@ def scaffold_spans(contigs: DataFrame, targets: DataFrame | None = None) -> Data
 def scaffold_events(samples: DataFrame, spans: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
     """0-delta events at every tile edge (and at 0 and the contig end) of
     every span, for every sample."""
-    spans_arr = bounded_array(spans, F.struct("chrom", "length", "lo", "hi"), MAX_SCAFFOLD_SPANS, "contig spans")
-    per_span = samples.select("sample", F.explode(spans_arr).alias("s")).select("sample", "s.*")
+    per_span = all_pairs(samples.select("sample"), spans.select("chrom", "length", "lo", "hi"), "chrom")
     tiles = per_span.withColumn("tile", F.explode(F.sequence(_tile(F.col("lo"), width), _tile(F.col("hi") - 1, width))))
     t_lo = F.greatest(F.col("lo"), F.col("tile") * width)
     t_hi = F.least(F.col("hi"), (F.col("tile") + 1) * width)
@@ -126,8 +119,7 @@ def tile_runs(events: DataFrame) -> DataFrame:
     """Constant-depth stretches inside each tile:
     ``(sample, chrom, tile, start_pos, end_pos, depth)``."""
     at_pos = (
-        events.repartition("sample", "chrom", "tile")
-        .groupBy(group_hash("sample", "chrom", "tile"), "sample", "chrom", "tile", "pos")
+        events.groupBy(group_hash("sample", "chrom", "tile"), "sample", "chrom", "tile", "pos")
         .agg(F.sum("delta").alias("delta"))
     )
     w = Window.partitionBy("key_hash", "sample", "chrom", "tile").orderBy("pos")
@@ -170,8 +162,9 @@ def maximal_runs(runs: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WI
     Runs are merged inside tiles, then only runs touching a tile edge --
     at most two per tile -- are stitched per ``(sample, chrom)``.  The
     tile-merged runs feed both the interior and the edge branch, so they are
-    persisted once rather than recomputed from the reads.
+    checkpointed once rather than recomputed from the reads.
     """
+    ensure_checkpoint_dir(runs.sparkSession)
     inside = known_runs(runs, contigs)
     w = Window.partitionBy("sample", "chrom", "tile").orderBy("start_pos")
     fresh = F.coalesce(F.lag("depth").over(w) != F.col("depth"), F.lit(True))
@@ -179,7 +172,7 @@ def maximal_runs(runs: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WI
         inside.withColumn("grp", F.sum(fresh.cast("bigint")).over(w))
         .groupBy("sample", "chrom", "tile", "grp", "length")
         .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"), F.first("depth").alias("depth"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     lo_edge = (F.col("start_pos") == F.col("tile") * width) & (F.col("start_pos") > 0)
     hi_edge = (F.col("end_pos") == (F.col("tile") + 1) * width) & (F.col("end_pos") < F.col("length"))
     edge = lo_edge | hi_edge
@@ -211,20 +204,16 @@ def run_target_overlaps(runs: DataFrame, targets: DataFrame, width: int = DEPTH_
     meeting each target; ``bases`` is the overlap length (0 for the single
     row an empty target gets).
 
-    Runs are first kept only in tiles holding a target (a semi-join on a
-    bounded tile list), then runs and targets meet on ``(chrom, bin)``.  A
+    Runs are first kept only in tiles holding a target, then runs and targets meet on ``(chrom, bin)``.  A
     pair spanning several bins is counted only in the bin where the overlap
     starts, so no base is counted twice.
     """
-    pieces = broadcast_bounded(
-        target_pieces(targets, bin_width).select(
-            "ord", F.col("chrom").alias("t_chrom"), F.col("bin").alias("t_bin"),
-            F.col("start_pos").alias("t_start"), F.col("end_pos").alias("t_end"), "reach"),
-        MAX_BROADCAST_TARGETS)
-    panel_tiles = F.broadcast(
-        targets.select("chrom", F.explode(F.sequence(
-            _tile(F.col("start_pos"), width),
-            _tile(F.greatest(F.col("end_pos"), F.col("start_pos") + 1) - 1, width))).alias("tile")).distinct())
+    pieces = target_pieces(targets, bin_width).select(
+        "ord", F.col("chrom").alias("t_chrom"), F.col("bin").alias("t_bin"),
+        F.col("start_pos").alias("t_start"), F.col("end_pos").alias("t_end"), "reach")
+    panel_tiles = targets.select("chrom", F.explode(F.sequence(
+        _tile(F.col("start_pos"), width),
+        _tile(F.greatest(F.col("end_pos"), F.col("start_pos") + 1) - 1, width))).alias("tile")).distinct()
     r = (
         runs.select("sample", "chrom", "tile", "start_pos", "end_pos", "depth")
         .join(panel_tiles, ["chrom", "tile"], "left_semi")
@@ -355,7 +344,7 @@ def scope_histograms(runs: DataFrame, histogram: DataFrame, targets: DataFrame,
         (F.col("end_pos") - F.col("start_pos")).alias("bases"))
     lines = targets.filter(F.col("end_pos") > F.col("start_pos")).join(
         contigs.select("chrom"), "chrom", "left_semi").select("ord", "chrom")
-    region = histogram.join(F.broadcast(lines), "ord", "inner").select(
+    region = histogram.join(lines, "ord", "inner").select(
         "sample", F.lit("region").alias("scope"), "chrom", "depth", "bases")
     keys = ["sample", "scope", "chrom", "depth"]
     sums = genome.unionByName(region).groupingSets(
@@ -410,7 +399,7 @@ def low_coverage_intervals(runs: DataFrame, targets: DataFrame, threshold: int =
         .groupBy("sample", "ord", "grp")
         .agg(F.min("start_pos").alias("start_pos"), F.max("end_pos").alias("end_pos"),
              F.min("depth").alias("min_depth"))
-        .join(F.broadcast(chrom), "ord", "inner")
+        .join(chrom, "ord", "inner")
         .select("sample", "ord", "chrom", "start_pos", "end_pos", "min_depth")
     )
 
@@ -444,7 +433,7 @@ def on_target_rate(intervals: DataFrame, footprint: DataFrame, bin_width: int =
     s = F.greatest(F.col("start_pos"), F.col("p_start"))
     e = F.least(F.col("end_pos"), F.col("p_end"))
     inside = (
-        pieces.join(broadcast_bounded(panel, MAX_BROADCAST_TARGETS), ["chrom", "bin"], "inner")
+        pieces.join(panel, ["chrom", "bin"], "inner")
         .filter((e > s) & (_tile(s, bin_width) == F.col("bin")))
         .groupBy("sample").agg(F.sum(e - s).alias("on_target_bases"))
     )
@@ -466,7 +455,7 @@ def gene_mean_depth(histogram: DataFrame, annotated: DataFrame) -> DataFrame:
         F.greatest(F.col("end_pos") - F.col("start_pos"), F.lit(0)).alias("length"))
     per_line = histogram.groupBy("sample", "ord").agg(F.sum(F.col("depth") * F.col("bases")).alias("sum_depth"))
     return (
-        per_line.join(F.broadcast(lines), "ord", "inner")
+        per_line.join(lines, "ord", "inner")
         .groupBy("sample", "gene")
         .agg(F.sum("length").alias("bases"), F.sum("sum_depth").alias("sum_depth"))
         .select("sample", "gene", "bases",
@@ -491,7 +480,7 @@ def downsampled_mean_depth(histogram: DataFrame, targets: DataFrame, fraction: f
         "ord", (F.col("end_pos") - F.col("start_pos")).alias("length"))
     bases = lines.agg(F.sum("length")).scalar()
     depth_sum = (
-        histogram.join(F.broadcast(lines.select("ord")), "ord", "left_semi")
+        histogram.join(lines.select("ord"), "ord", "left_semi")
         .groupBy("sample").agg(F.sum(F.col("depth") * F.col("bases")).alias("sum_depth"))
     )
     return depth_sum.select(
@@ -507,7 +496,7 @@ def capture_efficiency(means: DataFrame, targets: DataFrame) -> DataFrame:
     samples minus the grand mean.
     """
     lines = targets.filter(F.col("end_pos") > F.col("start_pos")).select("ord")
-    cells = means.join(F.broadcast(lines), "ord", "left_semi").select(
+    cells = means.join(lines, "ord", "left_semi").select(
         "ord", "region", F.log1p("mean_depth").alias("y"))
     grand = cells.agg(F.avg("y")).scalar()
     return (

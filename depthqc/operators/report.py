@@ -22,13 +22,11 @@ from pyspark.sql import functions as F
 
 from depthqc.functions import coverage_status, name_prefix, score_label
 from depthqc.operators.thresholds import resolve_current
-from depthqc.session import bounded_array
+from depthqc.session import all_pairs
 
 REPORT_COLUMNS = ("sample", "KEY", "deficit", "size", "status", "score")
 # Thresholds of the gene and region reports at several depths.
 MULTI_THRESHOLDS: tuple[int, ...] = (1, 10, 20, 30, 100)
-# Largest number of samples a report sheet may carry as columns.
-MAX_SHEET_SAMPLES = 200_000
 
 
 def parse_thresholds(spec: str | int | Sequence[int]) -> tuple[int, ...]:
@@ -138,39 +136,32 @@ def anchored_long(report: DataFrame, key: str, values: Sequence[str], by: Sequen
 
     Within each ``by`` group (e.g. threshold) samples are sorted bytewise; the
     first one is the anchor.  One row per (anchor key, sample of the group),
-    with that sample's ``values`` or NULL when it lacks the key.  The sample
-    list is a per-group array (bounded by the cohort size), so the sheet grid
-    is an explode, not a join of two tables.
+    with that sample's ``values`` or NULL when it lacks the key.
     """
     by = list(by)
-    if by:
-        samples = report.groupBy(*by).agg(F.sort_array(F.collect_set("sample")).alias("samples"))
-        anchors = samples.select(*by, F.col("samples")[0].alias("sample"), "samples")
-        grid = (
-            report.select(*by, "sample", key)
-            .join(anchors, [*by, "sample"], "left_semi")
-            .join(anchors.drop("sample"), by, "inner")
-            .select(*by, key, F.explode("samples").alias("sample"))
-        )
-    else:
-        samples = bounded_array(report.select("sample").distinct(), F.col("sample"),
-                                MAX_SHEET_SAMPLES, "report samples")
-        ordered = F.sort_array(samples)
-        grid = (
-            report.filter(F.col("sample") == ordered[0])
-            .select(key, F.explode(ordered).alias("sample"))
-        )
-    return grid.join(report.select(*by, key, "sample", *values), [*by, key, "sample"], "left")
+    samples = report.select(*by, "sample").distinct()
+    anchors = samples.groupBy(*by).agg(F.min("sample").alias("sample"))
+    keys = report.join(anchors, [*by, "sample"], "left_semi").select(*by, key)
+    return all_pairs(keys, samples, "sample", by).join(
+        report.select(*by, key, "sample", *values), [*by, key, "sample"], "left").select(*by, key, "sample", *values)
 
 
 def wide_sheet(long: DataFrame, key: str, value: str, column_prefix: str = "", by: Sequence[str] = ()) -> DataFrame:
     """Pivot a long sheet to one column per sample, in bytewise sample order.
 
     The column list is the report's sample list, which is small and which the
-    sheet needs on the driver anyway as its header.
+    sheet needs on the driver anyway as its header.  A label that differs from
+    an earlier column's name only by case gets a ``~`` behind it.
     """
     samples = sorted(r[0] for r in long.select("sample").distinct().collect())
-    wide = long.groupBy(*by, key).pivot("sample", samples).agg(F.first(value))
-    if column_prefix:
-        wide = wide.select(*by, key, *[F.col(f"`{s}`").alias(f"{column_prefix}{s}") for s in samples])
-    return wide.orderBy(*by, key)
+    place = F.create_map(*(x for k, s in enumerate(samples) for x in (F.lit(s), F.lit(k))))[F.col("sample")]
+    wide = long.withColumn("_at", place).groupBy(*by, key).pivot("_at", list(range(len(samples)))).agg(F.first(value))
+    names = list(by) + [key]
+    taken = {x.lower() for x in names}
+    for sample in samples:
+        name = f"{column_prefix}{sample}"
+        while name.lower() in taken:
+            name += "~"
+        taken.add(name.lower())
+        names.append(name)
+    return wide.toDF(*names).orderBy(*by, key)

@@ -1,9 +1,10 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders, and pairs of rows of two tables."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,24 +49,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def bounded_array(df: DataFrame, value, max_items: int, what: str):
-    """A scalar subquery holding ``collect_list(value)`` over ``df``.
+def all_pairs(left: DataFrame, right: DataFrame, key: str, by: Sequence[str] = (), blocks: int = 16) -> DataFrame:
+    """Each row of ``left`` with each row of ``right`` that agrees on ``by``.
 
-    Used to hand a small dimension (contig dictionary, sample list) to every
-    row without a join.  The size is checked inside the query: beyond
-    ``max_items`` it raises instead of shipping an unbounded array.
+    For results whose rows are such pairs, like sheets of keys by samples.
+    ``right`` is dealt over blocks by a hash of ``key`` and ``left`` goes to
+    every block, so the pairs come from a join on the block, spread over tasks,
+    with no limit on either side's size.
     """
-    arr = F.collect_list(value)
-    guarded = F.when(
-        F.size(arr) <= F.lit(max_items), arr
-    ).otherwise(F.raise_error(F.lit(f"{what} exceeds {max_items} entries")))
-    return df.select(guarded.alias("items")).scalar()
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave
-    the join strategy to the planner (a shuffle join on the join keys)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    everywhere = left.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    dealt = right.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    return everywhere.join(dealt, [*by, "_block"]).drop("_block")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
