@@ -7,10 +7,10 @@ their endings; the network predicts such a class, and the word's count in the
 whole training corpus gives its share of it, so every word has a probability,
 also one that was never seen.
 
-Word counts cover all training documents.  The network learns by truncated
-backpropagation on a stretch of every training document, in many tasks side by
-side whose weights are averaged.  Scoring carries the state from window to
-window, so a text of any length is scored as a whole.
+Word counts cover all training documents, and the network learns from every
+word of them by truncated backpropagation, in many tasks side by side whose
+weights are averaged.  Training and scoring carry the state from window to
+window, so a text of any length counts as a whole.
 """
 
 from __future__ import annotations
@@ -38,11 +38,11 @@ WORDS, CLASS_SIZE, ENDINGS = 1024, 32, 32
 #: Words whose counts are sent to every task; those of rarer words are joined.
 SENT_WORDS = 300_000
 
-#: Width of the state, tokens of a training stretch at most and bytes that it is taken from, steps of a backpropagation window.
-WIDTH, STRETCH, STRETCH_BYTES, WINDOW = 16, 32, 320, 16
+#: Width of the state, tokens of a backpropagation window, and of the parts in which long texts are dealt to training tasks.
+WIDTH, WINDOW, PART = 16, 16, 1024
 
-#: Documents of a training task, of one step, steps that a task makes at least, and times that weights are averaged.
-TASK_DOCUMENTS, STEP_DOCUMENTS, LEAST_STEPS, ROUNDS = 20_000, 64, 16, 2
+#: Tokens of a training task, windows of one step, steps that a task makes at least, and times that weights are averaged.
+TASK_TOKENS, STEP_WINDOWS, LEAST_STEPS, ROUNDS = 640_000, 64, 32, 2
 
 #: Texts that are scored side by side, and tokens whose predictions are computed at a time.
 SIDE_BY_SIDE, PREDICTED = 1024, 16_384
@@ -225,25 +225,56 @@ class Network:
         return found
 
 
-def train(net: Network, stretches: np.ndarray, rate: float = 0.1) -> int:
-    """Fit ``net`` in place to ``stretches``: rows of places, the first one only read, -1 behind the last one.
+def text_parts(net: Network, texts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """All parts of texts given by their places, and the state of ``net`` at the beginning of each.
 
-    Steps go over all rows, more than once if they are few.  Returns the steps made.
+    The first place of a part is only read: it is the end before a text, or the last place of the part before.
     """
+    texts = [np.append(np.int32(0), x) for x in texts]
+    states = [np.zeros((-(-(len(x) - 1) // PART), WIDTH), np.float32) for x in texts]
+    going = sorted(range(len(texts)), key=lambda k: -len(states[k]))
+    state = np.zeros((len(texts), WIDTH), np.float32)
+    for part in range(1, max(map(len, states), default=0)):
+        going = [k for k in going if len(states[k]) > part]
+        state = state[: len(going)]
+        for places in np.stack([texts[k][(part - 1) * PART : part * PART] for k in going], axis=1):
+            state, *_ = net.step(state, places)
+        for k, reached in zip(going, state):
+            states[k][part] = reached
+    parts = [x[k * PART : (k + 1) * PART + 1] for x, begun in zip(texts, states) for k in range(len(begun))]
+    return parts, np.concatenate([np.zeros((0, WIDTH), np.float32), *states])
+
+
+def train(net: Network, parts: list[np.ndarray], states: np.ndarray, rate: float = 0.1) -> int:
+    """Fit ``net`` in place to all places of ``parts``, which begin in ``states``.
+
+    A step takes the next window of some parts side by side; where a part ends,
+    another one begins.  Parts are gone over more than once if they are few.
+    Returns the steps made.
+    """
+    sizes = np.array([-(-(len(x) - 1) // WINDOW) for x in parts])
+    ends = np.cumsum(sizes)
+    windows = np.full((ends[-1], WINDOW + 1), -1, np.int32)  # -1 behind the last place
+    for part, size, end in zip(parts, sizes, ends):
+        row = np.full(size * WINDOW + 1, -1, np.int32)
+        row[: len(part)] = part
+        windows[end - size : end, :-1] = row[:-1].reshape(size, WINDOW)
+        windows[end - size : end, -1] = row[WINDOW::WINDOW]
     rng, seen, steps = np.random.default_rng(11), Network(net.classes), 0
     seen.values += 1e-3
-    while steps < LEAST_STEPS or steps * STEP_DOCUMENTS < len(stretches):
-        for rows in np.array_split(rng.permutation(len(stretches)), -(-len(stretches) // STEP_DOCUMENTS)):
-            batch = stretches[rows]
-            state = np.zeros((len(batch), WIDTH), np.float32)
-            for begin in range(0, batch.shape[1] - 1, WINDOW):
-                window = batch[:, begin : begin + WINDOW + 1]
-                go_on = window[:, 1] >= 0
-                batch, window, state = batch[go_on], window[go_on], state[go_on]
-                if not len(batch):
-                    break
-                state = _train_window(net, seen, window, state, rate)
+    while steps < LEAST_STEPS:
+        waiting = rng.permutation(len(parts))
+        begun, waiting = waiting[:STEP_WINDOWS], waiting[STEP_WINDOWS:]
+        at, end, state = (ends - sizes)[begun], ends[begun], states[begun]
+        while len(at):
+            state = _train_window(net, seen, windows[at], state, rate)
             steps += 1
+            at = at + 1
+            over = np.flatnonzero(at == end)
+            begun, waiting = waiting[: len(over)], waiting[len(over) :]
+            free, over = over[: len(begun)], over[len(begun) :]
+            at[free], end[free], state[free] = (ends - sizes)[begun], ends[begun], states[begun]
+            at, end, state = np.delete(at, over), np.delete(end, over), np.delete(state, over, axis=0)
     return steps
 
 
@@ -300,44 +331,36 @@ def _average(trained: DataFrame, size: int) -> np.ndarray:
 
 
 def learn(docs: DataFrame, known: Vocabulary) -> Network:
-    """A network that has learned from a stretch of each text of ``docs``, wherever in the text a hash puts it."""
+    """A network that has learned from all tokens of the texts of ``docs``, which ``known`` has counted."""
     spark = docs.sparkSession
     words = spark.sparkContext.broadcast(known)
-
-    def make():
-        def compute(column: pa.Array) -> list:
-            found = []
-            for text in bytes_list(column):
-                begin = zlib.crc32(text) % max(1, len(text) - STRETCH_BYTES + 1)
-                places, _, _ = words.value.read(text[begin : begin + STRETCH_BYTES])
-                last = len(places) - (begin + STRETCH_BYTES < len(text))  # no end where the text goes on
-                # the word that was cut at the beginning is only read
-                found.append((places if begin else np.append(np.int32(0), places))[: min(last + (not begin), STRETCH + 1)])
-            return [list_array(np.concatenate(found).astype(np.int32), map(len, found))]
-
-        return compute
-
-    stretches = with_text_columns(docs.select("text"), make, "places array<int>", keep_text=False).checkpoint()
-    tasks = -(-stretches.count() // TASK_DOCUMENTS)
+    tasks = -(-known.n_tokens // TASK_TOKENS)
     net = Network.begin(known)
     for _ in range(ROUNDS if tasks else 0):
         shared = spark.sparkContext.broadcast((net.classes, net.values))
 
+        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            before = Network(*shared.value)
+            for batch in batches:
+                parts, states = text_parts(before, [words.value.read(x)[0] for x in bytes_list(batch.column(0))])
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in y], pa.binary()) for y in (parts, states)], names=["places", "state"])
+
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            rows = [np.asarray(x.values) for batch in batches for x in batch.column(0)]
-            if rows:
-                table = np.full((len(rows), STRETCH + 1), -1, np.int32)
-                for k, row in enumerate(rows):
-                    table[k, : len(row)] = row
+            parts, states = [], []
+            for batch in batches:
+                parts += [np.frombuffer(x, np.int32) for x in batch.column(0).to_pylist()]
+                states += [np.frombuffer(x, np.float32) for x in batch.column(1).to_pylist()]
+            if parts:
                 own = Network(*shared.value)
-                train(own, table)
-                blocks = np.array_split(own.values.astype(np.float64) * len(rows), -(-len(own.values) // 4096))
+                train(own, parts, np.stack(states))
+                weight = float(sum(map(len, parts)) - len(parts))
+                blocks = np.array_split(own.values.astype(np.float64) * weight, -(-len(own.values) // 4096))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(range(len(blocks)), pa.int32()), pa.array([float(len(rows))] * len(blocks)), pa.array([x.tobytes() for x in blocks], pa.binary())],
+                    pa.array(range(len(blocks)), pa.int32()), pa.array([weight] * len(blocks)), pa.array([x.tobytes() for x in blocks], pa.binary())],
                     names=["block", "weight", "total"])
 
-        trained = stretches.repartition(tasks).mapInArrow(run, "block int, weight double, total binary")
-        net = Network(net.classes, _average(trained, len(net.values)))
+        dealt = docs.select("text").mapInArrow(cut, "places binary, state binary").repartition(tasks)
+        net = Network(net.classes, _average(dealt.mapInArrow(run, "block int, weight double, total binary"), len(net.values)))
     return net
 
 

@@ -153,6 +153,32 @@ def test_gradients_of_a_window_equal_differences():
         assert (likelihood(up) - likelihood(down)) / 0.02 == pytest.approx(slopes[k], rel=0.05, abs=0.01)
 
 
+def test_all_of_a_long_text_is_learned_from(spark):
+    """Each of 300 words has one successor; a short stretch shows few of them."""
+    words = [f"w{k}" for k in np.random.default_rng(3).permutation(300)]
+    docs = spark.createDataFrame([(k, " ".join((words * 42)[k * 40 :][:12_000])) for k in range(8)], "doc_id bigint, text string")
+    held_out = spark.createDataFrame([(9, " ".join(words))], "doc_id bigint, text string")
+    found = recurrent_model.score_documents(held_out, docs).first()
+    assert found.score > 0.2 * found.base_score
+
+
+def test_parts_of_long_texts_go_on_where_the_text_was(monkeypatch):
+    monkeypatch.setattr(recurrent_model, "PART", 8)
+    rng, net = np.random.default_rng(1), recurrent_model.Network(2)
+    net.values[:] = rng.normal(0, 0.3, len(net.values))
+    texts = [rng.integers(0, 64, n).astype(np.int32) for n in (3, 29, 8, 1, 17)]
+    parts, states = recurrent_model.text_parts(net, texts)
+    assert [len(x) - 1 for x in parts] == [3, 8, 8, 8, 5, 8, 1, 8, 8, 1]
+    assert np.concatenate([x[1:] for x in parts]).tolist() == np.concatenate(texts).tolist()
+    expected = []
+    for text in texts:
+        state = np.zeros((1, recurrent_model.WIDTH), np.float32)
+        for k, place in enumerate([0, *text[:-1]]):
+            expected += [state[0]] if k % 8 == 0 else []
+            state, *_ = net.step(state, np.array([place]))
+    assert np.allclose(states, expected, atol=1e-5)
+
+
 def test_no_training_texts(odd_docs, no_docs):
     found = recurrent_model.score_documents(odd_docs, no_docs).collect()
     assert len(found) == len(odd_rows()) and all(r.n_known == 0 and np.isfinite(r.score) for r in found)
