@@ -12,7 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthqc.llm.texts import bytes_list, free_name, with_text_columns
@@ -26,8 +26,8 @@ LIMITED = {"word_length": 2.0, "symbols_per_word": 0.2, "duplicate_lines": 0.3,
 #: Times the distance between the median and the lower or upper eighth that is allowed beside it.
 SPREADS = 6.0
 
-#: Documents from which a source and language have limits of their own; fewer take those of the language.
-LEAST_DOCUMENTS = 100
+#: Documents' worth of the whole language that count beside those of a source, and points that tell a distribution.
+SHARED_DOCUMENTS, POINTS = 100, 200
 
 _SYMBOLS = b"#*$%&|<>"
 _COLUMNS = "n_words bigint, word_chars bigint, n_symbols bigint, n_lines bigint, n_dup_lines bigint, n_repeat_words bigint"
@@ -64,22 +64,36 @@ def _ratios() -> dict:
         "duplicate_lines": F.col("n_dup_lines") / lines, "repeated_words": F.col("n_repeat_words") / words}
 
 
+def _blended_quantiles(own: str, whole: str, share: Column, ranks: tuple[float, ...]) -> list[Column]:
+    """Quantiles of what two sketches have seen, when ``share`` of the blend is from ``own``."""
+    def points(sketch: str, weight: Column) -> Column:
+        values = F.kll_sketch_get_quantile_double(sketch, F.array(*(F.lit((k + 0.5) / POINTS) for k in range(POINTS))))
+        return F.transform(values, lambda x: F.struct(x.alias("value"), (weight / POINTS).alias("weight")))
+
+    def until_reached(at: Column, x: Column) -> Column:
+        return F.when(at["left"] > 0, F.struct((at["left"] - x["weight"]).alias("left"), x["value"].alias("value"))).otherwise(at)
+
+    blend = F.array_sort(F.concat(points(own, share), points(whole, 1 - share)))
+    begin = (F.struct(F.lit(x).alias("left"), F.lit(None).cast("double").alias("value")) for x in ranks)
+    return [F.aggregate(blend, x, until_reached)["value"] for x in begin]
+
+
 def usual_limits(described: DataFrame) -> DataFrame:
     """``(usual)``: for each language and source, a record of them and the least and most of each figure.
 
     One sketch per figure, language and source is merged from those of all
-    tasks; the sketches of a language's sources are merged in turn for sources
-    with few documents.  Null languages and sources are groups like any other.
+    tasks, and those of a language's sources are merged in turn.  The quantiles
+    are those of a blend of both, in which a source weighs the more the more
+    documents it has.  Null languages and sources are groups like any other.
     """
     ratios = _ratios()
     sketched = described.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(ratios[x]).alias(x) for x in LIMITED)).checkpoint()
     whole = sketched.groupBy("lang").agg(*(F.kll_merge_agg_double(x).alias(f"lang_{x}") for x in LIMITED)).withColumnRenamed("lang", "of_lang")
     both = sketched.join(whole, F.col("lang").eqNullSafe(F.col("of_lang")))
-    limits = []
+    limits, share = [], F.col("n") / (F.col("n") + SHARED_DOCUMENTS)
     for name, slack in LIMITED.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(x)) for x in (0.125, 0.5, 0.875))
+        low, middle, high = _blended_quantiles(name, f"lang_{name}", share, (0.125, 0.5, 0.875))
         spread = SPREADS * F.least(middle - low, high - middle) + slack
         limits += [(middle - spread).alias(f"least_{name}"), (middle + spread).alias(f"most_{name}")]
     return both.select(F.struct("lang", "source", *limits).alias("usual"))

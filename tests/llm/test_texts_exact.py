@@ -204,3 +204,18 @@ def test_empty_tables_give_empty_results(no_docs, ranks):
     assert simhash.keep_one_of_each(no_docs).count() == 0
     assert suffixes.remove_repeats(no_docs).count() == 0
     assert quality_limits.apply_quality_rules(no_docs).count() == 0
+
+
+def test_usual_limits_move_smoothly_as_a_source_grows(spark):
+    """Source a writes words of 4 to 12 characters and the much larger b of 6 to 14."""
+    def most(size: int) -> float:
+        n = F.when(F.col("id") < size, 4.0).otherwise(6.0) + F.col("id") * 37 % 101 * 0.08
+        rows = spark.range(size + 3000).select(
+            F.lit("en").alias("lang"), F.when(F.col("id") < size, "a").otherwise("b").alias("source"), F.lit(False).alias("base_failed"),
+            F.lit(800).alias("n_words"), (800 * n).alias("word_chars"), F.lit(100).alias("n_lines"),
+            *(F.lit(0).alias(x) for x in ("n_symbols", "n_dup_lines", "n_repeat_words")))
+        return quality_limits.usual_limits(rows).where("usual.source = 'a'").first().usual.most_word_length
+
+    few, below, above, many = map(most, (2, 99, 100, 20_000))
+    assert few > many + 1
+    assert abs(below - above) < 0.5
