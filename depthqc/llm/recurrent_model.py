@@ -42,7 +42,7 @@ SENT_WORDS = 300_000
 WIDTH, WINDOW, PART = 16, 16, 1024
 
 #: Tokens of a training task, windows of one step, steps that a task makes at least, and times that weights are averaged.
-TASK_TOKENS, STEP_WINDOWS, LEAST_STEPS, ROUNDS = 640_000, 64, 32, 2
+TASK_TOKENS, STEP_WINDOWS, LEAST_STEPS, ROUNDS = 640_000, 64, 200, 2
 
 #: Texts that are scored side by side, and tokens whose predictions are computed at a time.
 SIDE_BY_SIDE, PREDICTED = 1024, 16_384

@@ -162,6 +162,11 @@ def test_all_of_a_long_text_is_learned_from(spark):
     assert found.score > 0.2 * found.base_score
 
 
+def test_few_texts_are_gone_over_often():
+    parts = [np.arange(20, dtype=np.int32)] * 70
+    assert recurrent_model.train(recurrent_model.Network(2), parts, np.zeros((70, recurrent_model.WIDTH), np.float32)) >= 200
+
+
 def test_parts_of_long_texts_go_on_where_the_text_was(monkeypatch):
     monkeypatch.setattr(recurrent_model, "PART", 8)
     rng, net = np.random.default_rng(1), recurrent_model.Network(2)
