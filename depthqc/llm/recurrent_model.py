@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
 The network reads a text word by word and predicts the next one in two steps:
-its class, then the word within the class.  The most frequent words have
-classes that the network tells apart.  All other words fall into classes by
+its class, then the word within the class.  Words that occur often
+enough to learn from are told apart within their classes.  All other words fall into classes by
 their endings; the network predicts such a class, and the word's count in the
 whole training corpus gives its share of it, so every word has a probability,
 also one that was never seen.
@@ -32,9 +32,12 @@ from depthqc.session import ensure_checkpoint_dir
 #: Ends every text and counts as a token; no word has a space.
 END = b" "
 
-#: Words that the network tells apart, words in a class, and classes of the other words.
+#: Words that the network tells apart at least, words in a class, and classes of the other words.
 WORDS, CLASS_SIZE, ENDINGS = 1024, 32, 32
 
+#: Times that a further word must occur in a training task, on average, to be told apart.
+LEAST_IN_TASK = 20
+
 #: Words whose counts are sent to every task; those of rarer words are joined.
 SENT_WORDS = 300_000
 
@@ -101,7 +104,8 @@ class Vocabulary:
         ends = counts.where(F.col("word") == F.lit(bytearray(END))).select("n").first()
         words = [END, *sent.column("word").to_pylist()]
         n = np.array([ends.n if ends else 0, *sent.column("n").to_pylist()], np.int64)
-        known = min(WORDS, len(words))
+        often = int((n[1:] >= LEAST_IN_TASK * max(1, -(-n_tokens // TASK_TOKENS))).sum()) + 1
+        known = min(max(WORDS, often), len(words))
         classes = -(-known // CLASS_SIZE)
         ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
         mass = np.full(ENDINGS, 0.5)
@@ -146,7 +150,7 @@ class Network:
         for name in ("reads", "turns"):
             net.parts[name][:] = rng.normal(0, 0.1, net.shapes[name])
         counts = np.zeros(net.classes * CLASS_SIZE)
-        n = min(WORDS, len(known.logs))
+        n = np.count_nonzero(known.places < len(counts))
         counts[:n] = 10 ** known.logs[:n]
         counts = counts.reshape(net.word_bias.shape)
         net.word_bias[:] = np.log(np.maximum(counts, 1e-9))

@@ -167,6 +167,14 @@ def test_few_texts_are_gone_over_often():
     assert recurrent_model.train(recurrent_model.Network(2), parts, np.zeros((70, recurrent_model.WIDTH), np.float32)) >= 200
 
 
+def test_words_told_apart_follow_their_counts(spark):
+    """2,000 words occur 30 times, 500 others once."""
+    docs = spark.createDataFrame([(" ".join(f"w{k}" for k in range(2000)),)] * 30 + [(" ".join(f"x{k}" for k in range(500)),)], "text string")
+    known = recurrent_model.Vocabulary.collect(recurrent_model.count_tokens(docs).cache())
+    apart = {word for word, number in known.number.items() if known.places[number] < known.classes * recurrent_model.CLASS_SIZE}
+    assert apart == {recurrent_model.END, *(b"w%d" % k for k in range(2000))}
+
+
 def test_parts_of_long_texts_go_on_where_the_text_was(monkeypatch):
     monkeypatch.setattr(recurrent_model, "PART", 8)
     rng, net = np.random.default_rng(1), recurrent_model.Network(2)
