@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depthqc.llm import additive_quality, language_filters, recurrent_model, toxicity
+from depthqc.llm.samples import chosen_labels
 from tests.llm.conftest import odd_rows, prose
 
 
@@ -61,6 +62,11 @@ def test_toxic_documents_and_their_sentences(spark, odd_docs):
         assert toxicity.score_toxicity(odd_docs, toxicity.train(sample)).count() == len(odd_rows())
 
 
+def test_toxicity_learns_from_twelve_thousand_labels(spark):
+    labels = spark.range(13_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    assert chosen_labels(labels, "toxic", toxicity.TRAINING_DOCUMENTS, F.lit(True)).count() == 12_000
+
+
 def test_quality_of_held_out_documents(spark, odd_docs):
     """Marks behind each word are bad, but only in texts of many lines: no single feature tells that."""
     rows = []
