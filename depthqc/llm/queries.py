@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthqc.llm import (
-    additive_quality, byte_pairs, decontamination, language_filters, quality_limits, recurrent_model, simhash, suffixes, token_lengths, toxicity,
+    additive_quality, byte_pairs, decontamination, language_filters, packing, quality_limits, recurrent_model, simhash, suffixes, token_lengths, toxicity,
 )
 from depthqc.llm.samples import labelled_sample
 from depthqc.llm.texts import fold
@@ -96,3 +96,15 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return quality_limits.apply_quality_rules(docs, keep_text=False).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source", "n_lines")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str = "word_bpe_49k.json", end_id: int = 1) -> DataFrame:
+    """The pieces of documents that fill training sequences of 2,048 tokens, with a checksum of each piece's ids.
+
+    ``tokenizer`` is a file of the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
+        description = spark.sparkContext.broadcast(file.read())  # as large as the vocabulary
+    pieces = packing.pack_documents(
+        read_table(spark, root, "documents").select("doc_id", "text"), lambda: packing.word_tokens(description.value).encode, end_id, 2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
