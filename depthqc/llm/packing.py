@@ -9,6 +9,7 @@ its document and in its sequence.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -25,48 +26,65 @@ from tokenizers import Tokenizer
 from depthqc.llm.texts import bytes_list, free_name
 from depthqc.session import scratch_path
 
-#: Words whose ids a process remembers (it starts afresh when they are more), words that are encoded in one
-#: call, and bytes of text that are split at a time (a longer text goes alone).
-REMEMBERED_WORDS, ENCODED_WORDS, SPLIT_BYTES = 1_000_000, 10_000, 4_000_000
+#: Words whose ids a process remembers (it starts afresh when they are more), words that are encoded as one
+#: text, and bytes of text that are split at a time (a longer text goes alone).
+REMEMBERED_WORDS, JOINED_WORDS, SPLIT_BYTES = 1_500_000, 200, 4_000_000
 
 #: Tokens that are cut at a time (a longer document goes alone).
 CUT_TOKENS = 4_000_000
 
 _PUNCTUATION = b".,;:!?&*$#%"
 
+#: Letters that stay one letter each in lower case.
+_LATIN = re.compile("[A-Za-z\u00c0-\u012f\u0131-\u024f]+").fullmatch
+
 
 class WordTokens:
-    """Token ids of texts by a tokenizer that treats white space as a boundary and drops it.
+    """Token ids of texts by a tokenizer that drops white space and marks the last token of a word.
 
     Words are encoded once while they are remembered.  A word that ends in a
     Latin letter or a digit and punctuation is encoded as these two parts, which
-    such a tokenizer never joins.
+    such a tokenizer never joins.  Words of Latin letters alone are encoded many
+    at a time and told apart by their last tokens.
     """
 
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text
+        ends = [i for token, i in self.tokenizer.get_vocab().items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_last[ends] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        if word.isascii():
-            word = word.lower()
+    def _stem(self, word: bytes) -> bytes:
+        """The part of a word that is encoded apart from the punctuation behind it."""
         stem = word.rstrip(_PUNCTUATION)
+        if len(stem) == len(word) or stem[-1:].isalnum():
+            return stem
         last = stem[-2:].decode(errors="ignore")[-1:]
-        if stem and len(stem) < len(word) and (last.isalpha() and last < "\u0250" or last.isascii() and last.isdigit()):
-            return stem, word[len(stem) :]
-        return (word,)
+        return stem if last and _LATIN(last) else word
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        parts = {word: self._parts(word) for word in words.difference(self.known)}
-        new = list({x for found in parts.values() for x in found}.difference(self.known))
-        for k in range(0, len(new), ENCODED_WORDS):
-            some = new[k : k + ENCODED_WORDS]
-            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
-            self.known.update((x, np.array(y.ids, "<u4").tobytes()) for x, y in zip(some, encoded))
-        self.known.update((word, b"".join(map(self.known.__getitem__, found))) for word, found in parts.items())
+        known, stem_of = self.known, self._stem
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        missing = list(words.difference(known))
+        lower = [x.lower() if x.isascii() else x for x in missing]
+        stems = list(map(stem_of, lower))
+        tails = [x[len(y) :] for x, y in zip(lower, stems)]
+        plain, others = [], []
+        for x in {*stems, *tails}.difference(known):
+            (plain if _LATIN(text := x.decode()) else others).append((x, text))
+        for k in range(0, len(plain), JOINED_WORDS):
+            some = plain[k : k + JOINED_WORDS]
+            ids = np.array(self._ids([" ".join([x for _, x in some])])[0], "<u4")
+            packed, ends = ids.tobytes(), (4 * (np.flatnonzero(self.is_last[ids]) + 1)).tolist()
+            known.update([(x, packed[i:j]) for (x, _), i, j in zip(some, [0, *ends], ends)])
+        known.update((x, np.array(ids, "<u4").tobytes()) for (x, _), ids in zip(others, self._ids([x for _, x in others])))
+        known.update([(x, known[y] + known[z]) for x, y, z in zip(missing, stems, tails)])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as unsigned little-endian 32-bit numbers."""
