@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from depthqc.llm import (
     additive_quality, byte_pairs, decontamination, language_filters, packing, quality_limits, recurrent_model, simhash, suffixes, token_lengths, toxicity,
 )
-from depthqc.llm.samples import labelled_sample
 from depthqc.llm.texts import fold
 from depthqc.sources import read_table
 
@@ -51,8 +50,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of four documents in five, with its offending sentences."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    sample = labelled_sample(docs, read_table(spark, root, "labels"), "toxic", toxicity.TRAINING_DOCUMENTS, fold("doc_id", 5) != 0)
-    scored = toxicity.score_toxicity(docs, toxicity.train(sample), keep_text=False)
+    model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels"), fold("doc_id", 5) != 0)
+    scored = toxicity.score_toxicity(docs, model, keep_text=False)
     return scored.select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "offending")

@@ -49,7 +49,10 @@ def _toxic_rows(n: int) -> list[tuple]:
 
 def test_toxic_documents_and_their_sentences(spark, odd_docs):
     rows = _toxic_rows(400)
-    model = toxicity.train([(text.encode(), label) for _, text, label in rows[:300]])
+    docs = spark.createDataFrame(rows[:300], "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    apart = toxicity.train(toxicity.LabelledSentences.of([text.encode() for _, text, _ in rows[:300]], [label for _, _, label in rows[:300]]))
+    assert apart == model
     found = toxicity.score_toxicity(spark.createDataFrame(rows[300:], "doc_id bigint, text string, label int"), model).collect()
     assert np.mean([(r.toxicity >= 0.5) == r.label for r in found]) > 0.95
     for r in found:
@@ -58,8 +61,11 @@ def test_toxic_documents_and_their_sentences(spark, odd_docs):
             assert any(w in sentence for w in ("idiot", "moron", "scum"))
     odd = toxicity.score_toxicity(odd_docs, model).collect()
     assert len(odd) == len(odd_rows()) and all(0 <= r.toxicity < 0.5 for r in odd)
-    for sample in ([], [(b"a", 1)], [(b"", 0), (b"", 1)]):
-        assert toxicity.score_toxicity(odd_docs, toxicity.train(sample)).count() == len(odd_rows())
+    for texts, labels in (([], []), ([b"a"], [1]), ([b"", b""], [0, 1])):
+        few = toxicity.train(toxicity.LabelledSentences.of(texts, labels))
+        assert toxicity.score_toxicity(odd_docs, few).count() == len(odd_rows())
+    from_odd = toxicity.learn_toxicity(odd_docs, odd_docs.select("doc_id", (F.col("row") % 2).alias("toxic")), F.lit(True))
+    assert toxicity.score_toxicity(odd_docs, from_odd).count() == len(odd_rows())
 
 
 def test_toxicity_learns_from_twelve_thousand_labels(spark):
