@@ -10,12 +10,14 @@ A piece of n bytes takes in the order of n steps, however long it is.
 from __future__ import annotations
 
 import base64
-from functools import partial
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from depthqc.llm.texts import list_array, text_list, with_text_columns
@@ -23,7 +25,7 @@ from depthqc.llm.texts import list_array, text_list, with_text_columns
 #: How texts are split before merging, in the public GPT-2 vocabulary's form.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose encoding a task remembers; it starts afresh when they are more.
+#: Pieces whose encoding a process remembers; it starts afresh when they are more.
 REMEMBERED_PIECES = 600_000
 
 #: Characters of text that are split at a time, and bytes that are merged at a time (a longer text or piece goes alone).
@@ -182,6 +184,12 @@ class PieceEncoder:
         return found
 
 
+@lru_cache(1)
+def piece_encoder(ranks: Broadcast) -> PieceEncoder:
+    """The encoder of a broadcast vocabulary, with what it remembers from earlier tasks of this process."""
+    return PieceEncoder(ranks.value)
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, keep_text: bool = True) -> DataFrame:
     """``docs`` with ``ids array<int>``, the token ids of each whole text.
 
@@ -191,7 +199,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
     def make():
-        encoder, split = PieceEncoder(shared.value), regex.compile(pattern).findall
+        encoder, split = piece_encoder(shared), regex.compile(pattern).findall
 
         def compute(column: pa.Array) -> list:
             found = encoder.texts(text_list(column), split)
@@ -207,13 +215,21 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = True)
 
     Null ids decode to no bytes; an id outside the vocabulary is an error.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        vocabulary[rank] = token
+    shared = docs.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.binary()))
 
     def make():
-        tokens = {rank: token for token, rank in shared.value.items()}
-
         def compute(column: pa.Array) -> list:
-            return [pa.array([b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in column], pa.binary())]
+            found = shared.value.take(column.flatten())
+            if found.null_count:
+                raise ValueError("an id stands for no token")
+            # the tokens' bytes lie one after another, so texts are told apart by their ends alone
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()))
+            _, offsets, data = found.buffers()
+            offsets = np.frombuffer(offsets, np.int32, len(found) + 1, 4 * found.offset) if len(found) else np.zeros(1, np.int32)
+            return [pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(offsets[ends]), data])]
 
         return compute
 
