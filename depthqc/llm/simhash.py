@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthqc.llm.texts import bytes_list, with_text_columns
+from depthqc.llm.texts import bytes_list, free_name, with_text_columns
 from depthqc.operators.components import connected_components
 from depthqc.session import ensure_checkpoint_dir
 
@@ -206,6 +206,6 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     Repeated rows of that id all stay, and so do all rows without an id, which
     nothing tells apart.
     """
-    found = near_duplicates(docs, shingle, distance)
-    kept = found.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    found, kept_id = near_duplicates(docs, shingle, distance), free_name(docs, "kept_id")
+    kept = found.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id"))).select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")

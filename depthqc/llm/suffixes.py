@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthqc.llm.texts import bytes_list, with_text_columns
+from depthqc.llm.texts import bytes_list, free_name, with_text_columns
 from depthqc.session import ensure_checkpoint_dir
 
 #: Stretches around one core that a suffix array takes at most; more are dealt over several.
@@ -224,11 +224,14 @@ def _compare(length: int):
         ], names=["core", "stretch", "start", "low", "high", "times", "mine"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by core and part; a part's rows stay together."""
+        """Rows come sorted by core, part and stretch; a part's rows stay together."""
         held: list[tuple] = []
-        size, part = 0, None
+        size, part, last = 0, None, None
         for batch in batches:
             for row in zip(*(batch.column(i).to_pylist() for i in range(6))):
+                if row[:3] == last:  # a repeated row has its text cut twice
+                    continue
+                last = row[:3]
                 if row[:2] != part and size >= SORTED_BYTES:
                     yield strings(*zip(*held))
                     held, size = [], 0
@@ -290,8 +293,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     strings = (
         texts.select("text", "cuts").mapInArrow(cut, "core bigint, part int, stretch bigint, alone boolean, split boolean, bytes binary")
-        .dropDuplicates(["core", "stretch"])  # a repeated row has its text cut twice
-        .repartition("core", "part").sortWithinPartitions("core", "part")
+        .repartition("core", "part").sortWithinPartitions("core", "part", "stretch")
         .mapInArrow(_compare(length), _COMPARED).checkpoint()
     )
     # strings of cores dealt over several parts meet here; one that only one part knows, once, is no repeat
@@ -323,11 +325,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True, a
     that loses a byte goes as a whole.  Null texts count as empty.  Rows repeated with id and text
     repeat each other's strings.
     """
-    keyed = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_hash", "starts").withColumn("text_hash", F.xxhash64("text"))
-    repeats = find_repeats(keyed, length).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "starts")
-    joined = keyed.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").drop(
-        "_id", "_hash", "text_hash")
-    joined = joined.withColumn("repeats", F.struct("text", "starts")).drop("starts", *([] if keep_text else ["text"]))
+    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
+    digest, same_id, same_digest, starts, both = (free_name(docs, x) for x in ("text_hash", "same_id", "same_hash", "starts", "repeats"))
+    keyed = docs.withColumn(digest, F.xxhash64("text"))
+    repeats = find_repeats(keyed.select("doc_id", F.col(digest).alias("text_hash"), "text"), length).select(
+        F.col("doc_id").alias(same_id), F.col("text_hash").alias(same_digest), F.col("starts").alias(starts))
+    joined = keyed.join(repeats, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.col(digest) == F.col(same_digest)), "left")
+    joined = joined.withColumn(both, F.struct("text", starts)).drop(digest, same_id, same_digest, starts, *([] if keep_text else ["text"]))
 
     def make():
         def compute(column: pa.Array) -> list:
@@ -348,4 +352,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True, a
 
         return compute
 
-    return with_text_columns(joined, make, f"kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint", False, source="repeats")
+    return with_text_columns(joined, make, f"kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint", False, source=both)
