@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from depthqc.llm.texts import bytes_list, with_text_columns
+from depthqc.llm.texts import bytes_list, free_name, with_text_columns
 
 #: Items in one index at most: each index is broadcast, and more items are searched for in further passes.
 INDEXED_ITEMS = 20_000
@@ -25,6 +26,9 @@ INDEXED_ITEMS = 20_000
 #: Postings of a term that share an upper bound, and neighbouring items that share one in the first look at a passage.
 BLOCK, NEIGHBOURS = 16, 4
 
+#: Scores of neighbouring items in passages that are looked at together.
+LOOKED_UP = 2_000_000
+
 _K1, _B = 1.2, 0.75
 _WORD_BYTES = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
 _CLEAN = bytes(y if (y := x + 32 if 65 <= x <= 90 else x) in _WORD_BYTES else 32 for x in range(256))
@@ -41,16 +45,26 @@ def question_and_answer(text: bytes) -> tuple[list[bytes], list[bytes]]:
     return words_of(b" ".join(sentences[:-1] or sentences)), words_of(sentences[-1]) if len(sentences) > 1 else []
 
 
+def step_of(words: int) -> int:
+    """The least power of two that is no less than an item's number of words: its passages follow from its own length alone."""
+    return 1 << max(0, words - 1).bit_length()
+
+
 def _triples(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(words, words[1:], words[2:])) or {tuple(words)}
 
 
 @dataclass
 class ItemIndex:
-    """Postings by term, with scores as shares of an item's score for its own text."""
+    """Postings by term of items of similar length, with scores as shares of an item's score for its own text.
+
+    Passages are twice ``step`` words long and start every ``step`` words.  No
+    item is longer than a step, so a copy of it lies in one of them as a whole.
+    """
 
     threshold: float
-    terms: dict[bytes, int] = field(default_factory=dict)
+    step: int
+    terms: dict[bytes, int]
     items: list[list[int]] = field(default_factory=list)
     scores: list[list[float]] = field(default_factory=list)
     blocks: list[list[float]] = field(default_factory=list)
@@ -58,32 +72,33 @@ class ItemIndex:
     near: tuple[np.ndarray, ...] = ()
     questions: list[set] = field(default_factory=list)
     answers: list[set] = field(default_factory=list)
-    longest: int = 1
     n_texts: int = 0
 
     @classmethod
-    def build(cls, texts: list[bytes], threshold: float, n_items: int, mean_words: float, found_in: dict[bytes, int]) -> ItemIndex:
-        """``n_items``, ``mean_words`` and ``found_in`` (items by term) are those of the whole benchmark."""
-        index = cls(threshold, n_texts=len(texts))
-        for item, text in enumerate(texts):
-            words = words_of(text)
+    def build(
+        cls, texts: list[bytes], threshold: float, n_items: int, mean_words: float, found_in: dict[bytes, int], terms: dict[bytes, int] | None = None,
+    ) -> ItemIndex:
+        """``n_items``, ``mean_words`` and ``found_in`` (items by term) are those of the whole benchmark.
+
+        ``terms`` numbers all words that occur in a text, from 0; indexes may share it."""
+        split = [words_of(x) for x in texts]
+        if terms is None:
+            terms = {w: k for k, w in enumerate(sorted(set().union(*split)))}
+        index = cls(threshold, step_of(max(map(len, split), default=0)), terms, n_texts=len(texts))
+        index.items, index.scores = ([[] for _ in terms] for _ in range(2))
+        for item, (text, words) in enumerate(zip(texts, split)):
             question, answer = question_and_answer(text)
             index.questions.append(_triples(question) if words else set())
             index.answers.append(set(answer))
-            index.longest = max(index.longest, len(words))
             weight = {
                 w: np.log(1 + (n_items - found_in[w] + 0.5) / (found_in[w] + 0.5)) * (tf := words.count(w)) * (_K1 + 1)
                 / (tf + _K1 * (1 - _B + _B * len(words) / mean_words)) for w in sorted(set(words))}
             own = sum(weight.values())
             for word, score in weight.items():
-                term = index.terms.setdefault(word, len(index.terms))
-                if term == len(index.items):
-                    index.items.append([])
-                    index.scores.append([])
-                index.items[term].append(item)
-                index.scores[term].append(score / own)
+                index.items[terms[word]].append(item)
+                index.scores[terms[word]].append(score / own)
         index.blocks = [[max(x[i : i + BLOCK]) for i in range(0, len(x), BLOCK)] for x in index.scores]
-        index.bounds = np.array([*map(max, index.scores), 0.0])  # the last one is for words of no item
+        index.bounds = np.array([*(max(x, default=0.0) for x in index.scores), 0.0])  # the last one is for words of no item
         # (term, group of neighbours) by term, each with the greatest score of the term in the group
         many = [len(x) for x in index.items]
         key = np.repeat(np.arange(len(many)), many) * len(texts) + np.concatenate([np.empty(0, np.int64), *index.items]).astype(np.int64) // NEIGHBOURS
@@ -95,7 +110,7 @@ class ItemIndex:
     def promising(self, terms: np.ndarray, passages: int) -> np.ndarray:
         """Passages of a text in which some group of neighbouring items could reach the threshold."""
         known = np.flatnonzero(terms >= 0)
-        part, n = known // self.longest, len(self.items)
+        part, n = known // self.step, len(self.items)
         pairs = np.unique(np.concatenate([part * n + terms[known], (part - 1) * n + terms[known]]))  # a passage has two parts
         pairs = pairs[(pairs >= 0) & (pairs < passages * n)]
         begin, group, most = self.near
@@ -109,7 +124,7 @@ class ItemIndex:
         """All items whose score for these different terms reaches the threshold."""
         least, found = self.threshold - 1e-9, []
         items, scores, blocks, bounds = self.items, self.scores, self.blocks, self.bounds.tolist()
-        open_ = [[items[t][0], t, 0] for t in terms]  # next item, term, place in its postings
+        open_ = [[items[t][0], t, 0] for t in terms if items[t]]  # next item, term, place in its postings
 
         def advance(cursor: list, item: int) -> None:
             postings = items[cursor[1]]
@@ -151,27 +166,25 @@ class ItemIndex:
             open_ = [x for x in open_ if x[0] >= 0]
         return found
 
-    def leaks(self, text: bytes, question_share: float, answer_share: float) -> dict[int, tuple[float, float, float]]:
+    def leaks(self, words: list[bytes], terms: np.ndarray, question_share: float, answer_share: float) -> dict[int, tuple[float, float, float]]:
         """``{item: (score, share of the question, share of the answer)}`` of the best passage for each item.
 
-        Passages are twice as long as the longest item and start every such
-        length, so a copy of an item lies in one of them as a whole."""
-        words = words_of(text)
-        known = self.terms.get
-        terms = np.array([known(w, -1) for w in words], np.int64)
-        step = self.longest
-        begin = np.arange(0, max(1, len(words) - step), step)
-        found: dict[int, tuple[float, float, float]] = {}
-        for i in begin[self.promising(terms, len(begin))].tolist() if self.items else ():
-            here = set(terms[i : i + 2 * step].tolist()) - {-1}
-            if hits := self.search(sorted(here)):
-                passage = words[i : i + 2 * step]
-                triples, single = _triples(passage) | {tuple(passage[k : k + 2]) for k in range(len(passage))} | {(w,) for w in passage}, set(passage)
-                for item, score in hits:
-                    question = len(self.questions[item] & triples) / len(self.questions[item])
-                    answer = len(self.answers[item] & single) / len(self.answers[item]) if self.answers[item] else 1.0
-                    if question >= question_share and answer >= answer_share:
-                        found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
+        ``terms`` has the number of each word, or -1."""
+        step, found = self.step, {}
+        passages = max(1, -(-len(words) // step) - 1)
+        at_a_time = max(1, LOOKED_UP // max(1, self.n_texts // NEIGHBOURS))
+        for first in range(0, passages, at_a_time):
+            many = min(at_a_time, passages - first)
+            for k in self.promising(terms[first * step : (first + many + 1) * step], many).tolist():
+                part = slice((first + k) * step, (first + k + 2) * step)
+                if hits := self.search(sorted(set(terms[part].tolist()) - {-1})):
+                    passage = words[part]
+                    triples, single = _triples(passage) | set(zip(passage, passage[1:])) | {(w,) for w in passage}, set(passage)
+                    for item, score in hits:
+                        question = len(self.questions[item] & triples) / len(self.questions[item])
+                        answer = len(self.answers[item] & single) / len(self.answers[item]) if self.answers[item] else 1.0
+                        if question >= question_share and answer >= answer_share:
+                            found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, question, answer))
         return found
 
 
@@ -189,6 +202,7 @@ def find_leaks(
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     spark = docs.sparkSession
     kind = benchmark.schema["item_id"].dataType.simpleString()
+    id_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     leak = f"leaks array<struct<item_id: {kind}, score: double, question: double, answer: double>>"
 
     def count_words(batches):
@@ -208,24 +222,30 @@ def find_leaks(
         return found if keep_text else found.drop("text")
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        texts = [bytes(x.text) for x in rows]
-        terms = spark.createDataFrame([(w,) for w in sorted({w for x in texts for w in words_of(x)})], "term binary")
+        terms = spark.createDataFrame([(w,) for w in sorted({w for x in rows for w in words_of(bytes(x.text))})], "term binary")
         known = {bytes(x.term): x.found_in for x in counted.join(F.broadcast(terms), "term").collect()}
-        index = ItemIndex.build(texts, threshold, n_items, n_words / n_items, known)
-        shared = spark.sparkContext.broadcast((index, [x.item_id for x in rows]))
+        number = {w: k for k, w in enumerate(known)}
+        by_step: dict[int, list] = {}
+        for x in rows:
+            if words := words_of(bytes(x.text)):
+                by_step.setdefault(step_of(len(words)), []).append(x)
+        shared = spark.sparkContext.broadcast((number, [
+            (ItemIndex.build([bytes(x.text) for x in some], threshold, n_items, n_words / n_items, known, number), [x.item_id for x in some])
+            for some in by_step.values()]))
 
         def make(shared=shared):
-            index, ids = shared.value
-            struct = pa.list_(pa.struct([("item_id", pa.infer_type(ids)), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())]))
+            number, indexes = shared.value
+            struct = pa.list_(pa.struct([("item_id", id_type), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())]))
 
-            def compute(column: pa.Array) -> list:
-                return [pa.array([
-                    [{"item_id": ids[k], "score": a, "question": b, "answer": c} for k, (a, b, c) in sorted(index.leaks(text, question_share, answer_share).items())]
-                    for text in bytes_list(column)], struct)]
+            def leaks(text: bytes) -> list[dict]:
+                words = words_of(text)
+                terms = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
+                found = [(ids[k], *shares) for index, ids in indexes for k, shares in index.leaks(words, terms, question_share, answer_share).items()]
+                return [dict(zip(("item_id", "score", "question", "answer"), x)) for x in sorted(found, key=lambda x: (x[0] is None, x))]
 
-            return compute
+            return lambda column: [pa.array(map(leaks, bytes_list(column)), struct)]
 
-        before = found.withColumnRenamed("leaks", "leaks_before")
-        found = with_text_columns(before, make, leak, keep_text or part < parts - 1)
-        found = found.withColumn("leaks", F.concat("leaks_before", "leaks")).drop("leaks_before")
+        before = free_name(found, "leaks_before")
+        found = with_text_columns(found.withColumnRenamed("leaks", before), make, leak, keep_text or part < parts - 1)
+        found = found.withColumn("leaks", F.concat(before, "leaks")).drop(before)
     return found

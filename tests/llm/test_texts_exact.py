@@ -175,6 +175,29 @@ def test_several_indexes_answer_like_one(spark, monkeypatch):
     assert {(r.doc_id, x.item_id) for r in decontamination.find_leaks(docs, benchmark).collect() for x in r.leaks} == once >= {(k, k) for k in range(12)}
 
 
+def test_a_long_item_changes_no_other_result(spark, monkeypatch):
+    """The answer's words are scattered over a long text; that is no leak, whatever else the benchmark holds."""
+    monkeypatch.setattr(decontamination, "LOOKED_UP", 10)
+    items = [(1, "Which river runs through the green valley of stones? The silver Aldra."), (2, prose("de", 3000, 8))]
+    scattered = prose("en", 900, 1) + " silver " + prose("en", 900, 2) + " Aldra the " + prose("en", 200, 3)
+    docs = spark.createDataFrame([
+        (1, "Which river runs through the green valley of stones? Nobody knows. " + scattered, 5), (2, f"{scattered} {items[0][1]} {scattered}", 5),
+        (3, f"{scattered} {items[1][1]} {scattered}", 5)], "doc_id bigint, text string, leaks_before int")
+    for chosen in (items[:1], items):
+        benchmark = spark.createDataFrame(chosen, "item_id bigint, text string")
+        found = {(r.doc_id, leak.item_id) for r in decontamination.find_leaks(docs, benchmark).collect() for leak in r.leaks if r.leaks_before == 5}
+        assert found == {(2, 1), (3, 2)} & {(k, i) for k in (2, 3) for i, _ in chosen}
+
+
+def test_columns_of_helpers_may_be_taken(spark):
+    rows = [(1, "a b c " * 30, 1), (2, "a b c " * 30, 2), (3, "other words", 3)]
+    names = ("text_hash", "starts", "repeats", "same_id", "_id", "kept_id")
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n int").select("doc_id", "text", *(F.col("n").alias(x) for x in names))
+    for found in (suffixes.remove_repeats(docs, 40), simhash.keep_one_of_each(docs)):
+        assert {r.doc_id for r in found.collect()} >= {1, 3}
+        assert all(r[x] == r.doc_id for r in found.collect() for x in names)
+
+
 def _figures(text: str | None) -> tuple[int, ...]:
     words = (text or "").encode().split()
     windows = Counter(tuple(words[k : k + 3]) for k in range(len(words) - 2))
