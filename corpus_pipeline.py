@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthqc.llm import byte_pairs, decontamination, simhash, suffixes, toxicity
-from depthqc.llm.samples import labelled_sample
 from depthqc.session import scratch_path
 from depthqc.sources import read_table
 
@@ -23,8 +22,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model of the labelled ones finds clean."""
-    sample = labelled_sample(docs, read_table(spark, root, "labels"), "toxic", toxicity.TRAINING_DOCUMENTS, F.lit(True))
-    return toxicity.score_toxicity(docs.select(*COLUMNS), toxicity.train(sample)).where("toxicity < 0.5").select(*COLUMNS)
+    model = toxicity.learn_toxicity(docs, read_table(spark, root, "labels"), F.lit(True))
+    return toxicity.score_toxicity(docs.select(*COLUMNS), model).where("toxicity < 0.5").select(*COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
