@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +15,3 @@ def chosen_labels(labels: DataFrame, label: str, most: int, learn_from: Column)
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & learn_from)
     return known.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, learn_from: Column) -> list[tuple[bytes, int]]:
-    """``(text, label)`` of at most ``most`` labelled documents, for fitting a model."""
-    chosen = chosen_labels(labels, label, most, learn_from)
-    found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").toArrow()
-    found = found.take(pc.sort_indices(found, [("doc_id", "ascending"), ("text", "ascending")]))  # training is repeatable
-    return [(text or b"", value) for text, value in zip(found.column("text").to_pylist(), found.column("label").to_pylist())]
