@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthqc.operators import (
-    alignments, annotate, audit, cohort, depth, gtf, manifest, panel, publication, report, risk, samples,
+    alignments, annotate, audit, cohort, cohort_depth, depth, gtf, manifest, panel, publication, report, risk, samples,
     sexcheck,
 )
 from depthqc.plans import cohort as cohort_run
@@ -376,6 +376,29 @@ def target_capture_efficiency_model(spark: SparkSession, root: str) -> DataFrame
     return depth.capture_efficiency(depth.region_mean_depth(_target_overlaps(spark, root, targets), targets), targets)
 
 
+def cohort_coverage_track(spark: SparkSession, root: str) -> DataFrame:
+    """In how many samples each panel base reaches 30X, as intervals."""
+    reads, footprint = _reads(spark, root), panel.panel_footprint(_targets(spark, root))
+    runs = depth.depth_tile_runs(reads, _contigs(spark, root), footprint)
+    return cohort_depth.cohort_coverage_track(runs, alignments.kept_samples(reads), footprint)
+
+
+def transcript_coding_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample and annotated transcript, whether all coding bases reached 30X, on the panel or not."""
+    parts = cohort_depth.coding_intervals(gtf.coding_lines(read_table(spark, root, "gtf_lines")))
+    return cohort_depth.transcript_coverage(_target_overlaps(spark, root, cohort_depth.distinct_intervals(parts)), parts)
+
+
+def exon_copy_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample and target line, depth relative to what the cohort leads one to expect."""
+    return cohort_depth.exon_copy_ratios(_target_overlaps(spark, root), _targets(spark, root))
+
+
+def target_gc_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, target coverage by the targets' share of G and C."""
+    return cohort_depth.target_gc_bias(_target_overlaps(spark, root), _targets(spark, root), read_table(spark, root, "target_sequences"))
+
+
 # --- Submissions -------------------------------------------------------------------
 
 def cram_sample_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES: dict[str, tuple[str, ...]] = {
     "contigs": ("chrom", "length"),
     "targets": ("ord", "chrom", "start_pos", "end_pos", "name", "score", "strand"),
+    "target_sequences": ("ord", "sequence"),
     "gtf_lines": ("ord", "line"),
     "transcript_map_lines": ("ord", "line"),
     "sample_sheet": ("ord", "cram_path", "batch_id", "read_group", "submitted_at"),
