@@ -14,6 +14,7 @@ from depthqc.operators import (
     sexcheck,
 )
 from depthqc.plans import cohort as cohort_run
+from depthqc.plans.release import switch_release
 from depthqc.plans.upsert import merge_batches
 from depthqc.session import scratch_path
 from depthqc.streaming import ingest
@@ -216,6 +217,13 @@ def annotation_release_diff(spark: SparkSession, root: str) -> DataFrame:
     return gtf.annotation_release_diff(read_table(spark, root, "gtf_lines"), _map_lines(spark, root))
 
 
+def panel_release_switch(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the panel under the GTF's genes, below the shared checkpoint
+    folder, and list each target's old and new region name."""
+    return switch_release(spark, _targets(spark, root), _map_lines(spark, root), read_table(spark, root, "gtf_lines"),
+                          scratch_path(spark, "panel-release"), "targets.bed")
+
+
 # --- Panel intervals -----------------------------------------------------------
 
 def target_validation(spark: SparkSession, root: str) -> DataFrame:

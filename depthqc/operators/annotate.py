@@ -80,13 +80,25 @@ def gene_lookup(filtered_map: DataFrame) -> DataFrame:
     return filtered_map.groupBy("transcript_id").agg(F.max_by("gene", "ord").alias("gene"))
 
 
+def _region_name(gene: Column) -> Column:
+    """A target's name with its gene, or else its transcript id, and its locus."""
+    return locus_name(prefix_gene("name", F.coalesce(gene, F.col("transcript_id")), "transcript_id"), "chrom", "start_pos", "end_pos")
+
+
 def annotate_targets(targets: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Named target lines with names rewritten to carry gene and locus."""
+    """Named target lines with names rewritten to carry gene and locus; other columns stay."""
+    named = targets.filter(F.col("name").isNotNull()).withColumn("transcript_id", name_prefix("name"))
+    joined = named.join(lookup.select("transcript_id", F.col("gene").alias("_gene")), "transcript_id", "left")
+    return joined.select(*(_region_name(F.col("_gene")).alias(c) if c == "name" else c for c in targets.columns))
+
+
+def renamed_targets(targets: DataFrame, old_lookup: DataFrame, new_lookup: DataFrame) -> DataFrame:
+    """Each named target line with its region name under two annotation releases."""
     named = targets.filter(F.col("name").isNotNull()).withColumn("transcript_id", name_prefix("name"))
-    joined = named.join(lookup, "transcript_id", "left").withColumn(
-        "gene", F.coalesce(F.col("gene"), F.col("transcript_id")))
-    new_name = locus_name(prefix_gene("name", "gene", "transcript_id"), "chrom", "start_pos", "end_pos")
-    return joined.select("ord", "chrom", "start_pos", "end_pos", new_name.alias("name"), "score", "strand")
+    for lookup, name in ((old_lookup, "old_gene"), (new_lookup, "new_gene")):
+        named = named.join(lookup.select("transcript_id", F.col("gene").alias(name)), "transcript_id", "left")
+    return named.select("ord", "chrom", "start_pos", "end_pos",
+                        _region_name(F.col("old_gene")).alias("old_name"), _region_name(F.col("new_gene")).alias("new_name"))
 
 
 def annotated_panel(targets: DataFrame, map_lines: DataFrame) -> DataFrame:

@@ -131,29 +131,36 @@ def multi_threshold_region_deficit(threshold_rows: DataFrame, thresholds: Sequen
     return multi_threshold_summary(resolved, "region", parse_thresholds(thresholds)).drop("score")
 
 
-def anchored_long(report: DataFrame, key: str, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def anchored_long(report: DataFrame, key: str, values: Sequence[str], by: Sequence[str] = (),
+                  samples: DataFrame | None = None) -> DataFrame:
     """Long form of a classification or score sheet.
 
-    Within each ``by`` group (e.g. threshold) samples are sorted bytewise; the
-    first one is the anchor.  One row per (anchor key, sample of the group),
-    with that sample's ``values`` or NULL when it lacks the key.
+    Within each ``by`` group (e.g. threshold) the first sample is the anchor:
+    one row per (anchor key, sample of the group), with that sample's ``values``
+    or NULL when it lacks the key.  Samples are sorted bytewise.  With
+    ``samples(sample, place)`` they come by place instead, those without any
+    key have rows too, and the anchor is the first that has a key.
     """
     by = list(by)
-    samples = report.select(*by, "sample").distinct()
-    anchors = samples.groupBy(*by).agg(F.min("sample").alias("sample"))
+    present = report.select(*by, "sample").distinct()
+    ordered = present.withColumn("place", F.col("sample")) if samples is None else present.join(samples, "sample")
+    anchors = ordered.groupBy(*by).agg(F.min_by("sample", "place").alias("sample"))
     keys = report.join(anchors, [*by, "sample"], "left_semi").select(*by, key)
-    return all_pairs(keys, samples, "sample", by).join(
+    pairs = all_pairs(keys, present, "sample", by) if samples is None else all_pairs(keys, samples.select("sample"), "sample")
+    return pairs.join(
         report.select(*by, key, "sample", *values), [*by, key, "sample"], "left").select(*by, key, "sample", *values)
 
 
-def wide_sheet(long: DataFrame, key: str, value: str, column_prefix: str = "", by: Sequence[str] = ()) -> DataFrame:
-    """Pivot a long sheet to one column per sample, in bytewise sample order.
+def wide_sheet(long: DataFrame, key: str, value: str, column_prefix: str = "", by: Sequence[str] = (),
+               samples: Sequence[str] | None = None) -> DataFrame:
+    """Pivot a long sheet to one column per sample, in the order of ``samples`` or else bytewise.
 
     The column list is the report's sample list, which is small and which the
     sheet needs on the driver anyway as its header.  A label that differs from
     an earlier column's name only by case gets a ``~`` behind it.
     """
-    samples = sorted(r[0] for r in long.select("sample").distinct().collect())
+    if samples is None:
+        samples = sorted(r[0] for r in long.select("sample").distinct().collect())
     place = F.create_map(*(x for k, s in enumerate(samples) for x in (F.lit(s), F.lit(k))))[F.col("sample")]
     wide = long.withColumn("_at", place).groupBy(*by, key).pivot("_at", list(range(len(samples)))).agg(F.first(value))
     names = list(by) + [key]

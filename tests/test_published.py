@@ -37,8 +37,8 @@ def test_report_from_listed_files(spark, scratch):
     ]
     folder = f"{scratch}/out/md_report_validation"
     sheet = spark.read.parquet(f"{folder}/classification30")
-    assert sheet.columns == ["region", "md_B copy+1 50%", "md_b COPY+1 50%~"]
-    assert sorted(map(tuple, sheet.collect())) == [("G1.e1_chr1:0-20", "OUT", "OK"), ("G2.e1_chr1:30-40", "OK", None)]
+    assert sheet.columns == ["region", "md_B copy+1 50%", "md_b COPY+1 50%~", "md_E"]
+    assert sorted(map(tuple, sheet.collect())) == [("G1.e1_chr1:0-20", "OUT", "OK", None), ("G2.e1_chr1:30-40", "OK", None, None)]
     assert [r.path for r in spark.read.parquet(f"{folder}/without_rows").collect()] == [empty]
 
 
@@ -58,3 +58,45 @@ def test_listed_paths_equal_discovered_ones(spark, scratch):
     path = _write(scratch, "md_x+ y%20z.thresholds.bed.gz", [("chr1", 0, 1, "G.e_chr1:0-1", 1, 1)])
     assert [r.path for r in files.discover_thresholds(spark, scratch).collect()] == [path]
     assert [r.file_path for r in files.read_threshold_files(spark, [path], [30]).collect()] == [path]
+
+
+def test_sheets_follow_the_list(spark, scratch):
+    """``md_Z`` is listed first but holds no rows, ``md_M`` comes before ``md_A``."""
+    schema = "file_path string, chrom string, start_pos bigint, end_pos bigint, region string, x0 bigint, x20 bigint, x30 bigint"
+    paths = [f"{scratch}/in/{name}.thresholds.bed.gz" for name in ("md_Z", "md_M", "md_A")]
+    rows = spark.createDataFrame([
+        (paths[1], "chr1", 0, 20, "G1.e1", 20, 20, 15), (paths[1], "chr1", 30, 40, "G1.e2", 10, 10, 10), (paths[1], "chr1", 50, 60, None, 10, 0, 0),
+        (paths[2], "chr1", 0, 20, "G1.e1", 20, 19, None), (paths[2], "chr2", 0, 5, "G2.e1", 5, 5, 5)], schema)
+    listed = spark.createDataFrame([(p, None) for p in paths], "path string, written_at timestamp")
+    files.write_threshold_files(rows, listed, (20, 30))
+    assert gzip.open(paths[0], "rt").read() == "#chrom\tstart\tend\tregion\t0X\t20X\t30X\n"
+    assert gzip.open(paths[1], "rt").read().splitlines()[1:] == ["chr1\t0\t20\tG1.e1\t20\t20\t15", "chr1\t30\t40\tG1.e2\t10\t10\t10", "chr1\t50\t60\t\t10\t0\t0"]
+    with open(f"{scratch}/list", "w") as out:
+        out.write("\n".join(paths))
+    publish_file_report(spark, f"{scratch}/list", scratch, "run", (20, 30), by="gene_name")
+    folder = f"{scratch}/md_report_run"
+    sheets = {name: spark.read.parquet(f"{folder}/{name}") for name in ("classification20", "classification30", "scores20", "scores30")}
+    assert sheets["classification20"].columns == ["gene_name", "md_Z", "md_M", "md_A"]
+    assert sheets["scores30"].columns == ["gene_name", "score_md_Z", "score_md_M", "score_md_A"]
+    assert {name: list(map(tuple, sheet.collect())) for name, sheet in sheets.items()} == {
+        "classification20": [("G1", None, "OK", "OUT")], "scores20": [("G1", None, "0/30", "-1/20")],
+        "classification30": [("G1", None, "OUT", None)], "scores30": [("G1", None, "-5/30", None)]}
+    assert [r.path for r in spark.read.parquet(f"{folder}/without_rows").collect()] == [paths[0]]
+
+
+def test_a_missing_listed_file_fails_the_report(spark, scratch):
+    with open(f"{scratch}/list", "w") as out:
+        out.write(f"{scratch}/md_none.thresholds.bed.gz\n")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        publish_file_report(spark, f"{scratch}/list", scratch, "run")
+    assert not os.path.exists(f"{scratch}/md_report_run")
+
+
+def test_files_are_replaced_and_dated(spark, scratch):
+    path = f"{scratch}/in put/md_+1 50%.thresholds.bed.gz"
+    schema = "file_path string, chrom string, start_pos bigint, end_pos bigint, region string, x0 bigint"
+    for count in (7, 8):
+        rows = spark.createDataFrame([(path, "chr1", 0, 9, "G.e", count)], schema)
+        files.write_threshold_files(rows, spark.sql("select timestamp'2024-01-01 00:00:01' as written_at").selectExpr(f"'{path}' as path", "written_at"), (0,))
+    found = files.read_threshold_files(spark, [path], (0,)).collect()
+    assert [(r.file_path, r.x0, r.written_at.year) for r in found] == [(path, 8, 2024)]
