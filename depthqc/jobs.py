@@ -155,7 +155,8 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def threshold_table_load(spark: SparkSession, root: str) -> DataFrame:
-    return manifest.load_listed_thresholds(_manifest(spark, root), _thresholds(spark, root))
+    """All rows of all listed files, also where a re-run gives a label a second file."""
+    return manifest.load_listed_thresholds(_manifest(spark, root), _thresholds(spark, root), duplicates="keep")
 
 
 def manifest_region_report(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +317,8 @@ def region_mean_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_uniformity(spark: SparkSession, root: str) -> DataFrame:
-    return depth.coverage_uniformity(_target_histogram(spark, root), _targets(spark, root))
+    return depth.coverage_uniformity(
+        _target_histogram(spark, root), _targets(spark, root), alignments.kept_samples(_reads(spark, root)))
 
 
 def approx_target_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +352,8 @@ def gene_mean_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def on_target_rate(spark: SparkSession, root: str) -> DataFrame:
     footprint = panel.panel_footprint(_targets(spark, root))
-    return depth.on_target_rate(alignments.covered_intervals(_reads(spark, root)), footprint)
+    reads = _reads(spark, root)
+    return depth.on_target_rate(alignments.covered_intervals(reads), footprint, alignments.kept_samples(reads))
 
 
 def sample_sex_check(spark: SparkSession, root: str) -> DataFrame:

@@ -293,19 +293,20 @@ def sample_target_histogram(histogram: DataFrame, targets: DataFrame) -> DataFra
     return overlap_targets(histogram, targets).groupBy("sample", "depth").agg(F.sum("bases").alias("bases"))
 
 
-def coverage_uniformity(histogram: DataFrame, targets: DataFrame) -> DataFrame:
-    """Mean target depth per sample and the share of target bases at or above
-    a fifth of it."""
+def coverage_uniformity(histogram: DataFrame, targets: DataFrame, samples: DataFrame) -> DataFrame:
+    """Mean target depth of each of ``samples`` and the share of target bases at
+    or above a fifth of it; both are NULL without target bases."""
     hist = sample_target_histogram(histogram, targets)
     w = Window.partitionBy("sample")
     total = F.sum("bases").over(w)
     mean = F.sum(F.col("depth") * F.col("bases")).over(w) / total
-    return (
+    found = (
         hist.select("sample", "depth", "bases", mean.alias("mean_depth"))
         .groupBy("sample", "mean_depth")
         .agg((F.sum(F.when(F.col("depth") >= 0.2 * F.col("mean_depth"), F.col("bases")).otherwise(0))
               / F.sum("bases")).alias("uniformity"))
     )
+    return samples.select("sample").join(found, "sample", "left")
 
 
 def target_depth_quantiles(histogram: DataFrame, targets: DataFrame,
@@ -418,32 +419,30 @@ def pileup_hotspots(maximal: DataFrame, top: int = 10, width: int = DEPTH_TILE_W
     ).filter(F.col("rank") <= top).select("sample", "rank", "chrom", "start_pos", "end_pos", "depth")
 
 
-def on_target_rate(intervals: DataFrame, footprint: DataFrame, bin_width: int = JOIN_BIN_WIDTH) -> DataFrame:
-    """Per sample: covered bases, those inside the merged panel, and their ratio.
+def on_target_rate(intervals: DataFrame, footprint: DataFrame, samples: DataFrame, bin_width: int = JOIN_BIN_WIDTH) -> DataFrame:
+    """For each of ``samples``: covered bases, those inside the merged panel, and their ratio.
 
-    ``footprint`` holds disjoint panel intervals, so summing overlaps never
-    counts a base twice.  Intervals meet the footprint on ``(chrom, bin)``;
-    a pair is counted in the bin holding its first shared base.
+    Intervals are cut at the edges of bins, and each piece meets the panel's
+    disjoint intervals of its bin in one row, so both sums come from one pass.
+    The ratio is NULL without covered bases.
     """
-    pieces = intervals.select("sample", "chrom", "start_pos", "end_pos").withColumn(
-        "bin", F.explode(F.sequence(_tile(F.col("start_pos"), bin_width), _tile(F.col("end_pos") - 1, bin_width))))
-    panel = footprint.select(
-        "chrom", F.col("start_pos").alias("p_start"), F.col("end_pos").alias("p_end")
-    ).withColumn("bin", F.explode(F.sequence(_tile(F.col("p_start"), bin_width), _tile(F.col("p_end") - 1, bin_width))))
-    s = F.greatest(F.col("start_pos"), F.col("p_start"))
-    e = F.least(F.col("end_pos"), F.col("p_end"))
-    inside = (
-        pieces.join(panel, ["chrom", "bin"], "inner")
-        .filter((e > s) & (_tile(s, bin_width) == F.col("bin")))
-        .groupBy("sample").agg(F.sum(e - s).alias("on_target_bases"))
-    )
-    aligned = intervals.groupBy("sample").agg(F.sum(F.col("end_pos") - F.col("start_pos")).alias("aligned_bases"))
-    return aligned.join(inside, "sample", "left").select(
-        "sample", "aligned_bases",
-        F.coalesce("on_target_bases", F.lit(0).cast("bigint")).alias("on_target_bases"),
-        F.try_divide(F.coalesce("on_target_bases", F.lit(0)).cast("double"),
-                     F.col("aligned_bases").cast("double")).alias("rate"),
-    )
+    def binned(rows: DataFrame) -> DataFrame:
+        cut = rows.withColumn("bin", F.explode(F.sequence(_tile(F.col("start_pos"), bin_width), _tile(F.col("end_pos") - 1, bin_width))))
+        return cut.withColumn("start_pos", F.greatest("start_pos", F.col("bin") * bin_width)).withColumn(
+            "end_pos", F.least("end_pos", (F.col("bin") + 1) * bin_width))
+
+    panel = binned(footprint.select("chrom", "start_pos", "end_pos")).groupBy("chrom", "bin").agg(
+        F.collect_list(F.struct("start_pos", "end_pos")).alias("parts"))
+    shared = F.aggregate(
+        F.coalesce("parts", F.array()), F.lit(0).cast("bigint"),
+        lambda total, x: total + F.greatest(F.least("end_pos", x["end_pos"]) - F.greatest("start_pos", x["start_pos"]), F.lit(0)))
+    sums = binned(intervals.select("sample", "chrom", "start_pos", "end_pos")).join(panel, ["chrom", "bin"], "left").groupBy("sample").agg(
+        F.sum(F.col("end_pos") - F.col("start_pos")).alias("aligned"), F.sum(shared).alias("inside"))
+    found = samples.select("sample").join(sums, "sample", "left")
+    return found.select(
+        "sample", F.coalesce("aligned", F.lit(0).cast("bigint")).alias("aligned_bases"),
+        F.coalesce("inside", F.lit(0).cast("bigint")).alias("on_target_bases"),
+        F.try_divide(F.col("inside").cast("double"), F.col("aligned").cast("double")).alias("rate"))
 
 
 def gene_mean_depth(histogram: DataFrame, annotated: DataFrame) -> DataFrame:

@@ -53,13 +53,15 @@ def all_pairs(left: DataFrame, right: DataFrame, key: str, by: Sequence[str] = (
     """Each row of ``left`` with each row of ``right`` that agrees on ``by``.
 
     For results whose rows are such pairs, like sheets of keys by samples.
-    ``right`` is dealt over blocks by a hash of ``key`` and ``left`` goes to
-    every block, so the pairs come from a join on the block, spread over tasks,
-    with no limit on either side's size.
+    Both sides are dealt over blocks, ``right`` by a hash of ``key``, and each
+    block of one side meets every block of the other.  The pairs so come from a
+    join on ``blocks ** 2`` keys, spread over as many tasks, with no limit on
+    either side's size.
     """
-    everywhere = left.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
-    dealt = right.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
-    return everywhere.join(dealt, [*by, "_block"]).drop("_block")
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    rows = left.withColumn("_row", F.pmod(F.xxhash64(*left.columns), F.lit(blocks))).withColumn("_column", every)
+    columns = right.withColumn("_column", F.pmod(F.xxhash64(key), F.lit(blocks))).withColumn("_row", every)
+    return rows.join(columns, [*by, "_row", "_column"]).drop("_row", "_column")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,8 @@ from depthqc.plans.upsert import ThresholdStore
 from depthqc.session import read_if_present
 from depthqc.sources.files import write_partitioned
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream over the parquet files of table ``name`` under ``root``.
@@ -34,6 +39,22 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB on the executors' disks.
+
+    De-duplication remembers every distinct row, which the default provider
+    would hold in the executors' heaps.  A restarted query goes on with the
+    provider that its checkpoint names.
+    """
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+
+
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     if wait:
         query.processAllAvailable()
@@ -61,9 +82,9 @@ def region_report_stream(rows: DataFrame, folder: str, checkpoint: str, threshol
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         touched = store.merge(batch)
-        current = store.current().join(touched, "sample", "left_semi")
-        report = deficit_summary(current, "region", threshold).checkpoint()
-        write_partitioned(report, f"{folder}/report")
+        report = deficit_summary(store.touched_rows(store.current_path, touched), "region", threshold)
+        # a label without named regions gets an empty row, which replaces what an older file gave it
+        write_partitioned(touched.select("sample").join(report, "sample", "left").checkpoint(), f"{folder}/report")
 
     query = (rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -71,7 +92,7 @@ def region_report_stream(rows: DataFrame, folder: str, checkpoint: str, threshol
 
 
 def read_region_report(spark: SparkSession, folder: str) -> DataFrame:
-    return read_if_present(spark, f"{folder}/report", REPORT_SCHEMA).select(
+    return read_if_present(spark, f"{folder}/report", REPORT_SCHEMA).where("region is not null").select(
         "sample", "region", "deficit", "size", "status", "score")
 
 
@@ -104,8 +125,9 @@ def daily_ingest_stream(rows: DataFrame, folder: str, checkpoint: str, wait: boo
         ).checkpoint()
         write_partitioned(daily, f"{folder}/daily", by="day")
 
-    query = (distinct.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (distinct.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
     return _run(query, wait)
 
 
@@ -138,12 +160,13 @@ def read_counts_stream(reads: DataFrame, folder: str, checkpoint: str, wait: boo
             "batch", F.lit(batch_id))
         write_partitioned(delta, f"{folder}/fragment_deltas", by="batch")
 
-    queries = [
-        distinct.writeStream.foreachBatch(record_deltas)
-        .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start(),
-        fragments.writeStream.foreachBatch(fragment_deltas)
-        .option("checkpointLocation", f"{checkpoint}/fragments").trigger(availableNow=True).start(),
-    ]
+    with state_on_disk(reads.sparkSession):
+        queries = [
+            distinct.writeStream.foreachBatch(record_deltas)
+            .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start(),
+            fragments.writeStream.foreachBatch(fragment_deltas)
+            .option("checkpointLocation", f"{checkpoint}/fragments").trigger(availableNow=True).start(),
+        ]
     return [_run(q, wait) for q in queries]
 
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from depthqc.operators import alignments, depth
+from depthqc.operators import alignments, depth, panel
 from depthqc.sources import read_table
 from tests import brute_depth
 
@@ -138,7 +138,7 @@ def test_on_target_rate_matches_per_base_count(spark, sf001):
     from depthqc.operators import panel
 
     got = {r["sample"]: (r["aligned_bases"], r["on_target_bases"])
-           for r in depth.on_target_rate(alignments.covered_intervals(reads), panel.panel_footprint(targets), 37).collect()}
+           for r in depth.on_target_rate(alignments.covered_intervals(reads), panel.panel_footprint(targets), alignments.kept_samples(reads), 37).collect()}
     iv = alignments.covered_intervals(reads).toPandas()
     panel_bases = {}
     for t in targets.toPandas().itertuples(index=False):
@@ -207,3 +207,17 @@ def test_threshold_counts_on_dirty_tables_match_per_base_oracle(spark, odd):
     cols = ["sample", "ord", "x0", "x1", "x10", "x20", "x30", "x100"]
     pd.testing.assert_frame_equal(_sorted(got[cols], ["sample", "ord"]), _sorted(want[cols], ["sample", "ord"]),
                                   check_dtype=False)
+
+
+def test_samples_without_bases_keep_their_row(spark):
+    """``S`` has two bases on the target and three beside it; the read of ``NONE`` covers nothing."""
+    reads = spark.createDataFrame([("S", "a", 0, "chr1", 8, 60, "5M"), ("NONE", "b", 0, "chr1", 8, 60, "5S")], READ_SCHEMA)
+    contigs = spark.createDataFrame([("chr1", 50)], "chrom string, length bigint")
+    targets = spark.createDataFrame([(1, "chr1", 0, 10, "T", None, None)], TARGET_SCHEMA)
+    samples = alignments.kept_samples(reads)
+    rates = depth.on_target_rate(alignments.covered_intervals(reads), panel.panel_footprint(targets), samples).collect()
+    assert sorted(map(tuple, rates)) == [("NONE", 0, 0, None), ("S", 5, 2, 0.4)]
+    for lines, wanted in ((targets, [("NONE", 0.0, 1.0), ("S", 0.2, 0.2)]), (targets.limit(0), [("NONE", None, None), ("S", None, None)])):
+        runs = depth.depth_tile_runs(reads, contigs, lines)
+        found = depth.coverage_uniformity(depth.target_depth_histogram(runs, lines), lines, samples).collect()
+        assert sorted(map(tuple, found)) == wanted

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from depthqc.operators import publication
 from depthqc.operators.thresholds import resolve_current
 from depthqc.plans import cohort
-from depthqc.plans.upsert import merge_batches
+from depthqc.plans.published import publish_file_report
+from depthqc.plans.upsert import ThresholdStore, merge_batches
 from depthqc.sources import read_table
-from depthqc.sources.files import write_partitioned
+from tests.test_depth import H3_READS, H3_TARGETS, READ_SCHEMA, TARGET_SCHEMA
 
 
 def _inputs(spark, root):
@@ -29,17 +33,19 @@ def test_resumed_run_matches_single_run_and_skips_done_samples(spark, sf001, scr
     # A run stopped after publishing the first two samples ...
     cohort.run_cohort(spark, reads.filter(F.col("sample").isin(samples[:2])), contigs, targets, map_lines,
                       out, "partial", samples_per_job=1)
-    # ... and a third sample whose threshold files were half written (made-up rows).
+    # ... and a third sample whose threshold counts were half written (made-up rows).
     stale = spark.read.parquet(f"{out}/thresholds").filter(F.col("sample") == samples[0]).withColumn(
-        "sample", F.lit(samples[2])).withColumn("x30", F.lit(-1).cast("bigint"))
-    write_partitioned(stale, f"{out}/thresholds")
+        "sample", F.lit(samples[2])).withColumn("x30", F.lit(-1).cast("bigint")).withColumn("run", F.lit("stopped"))
+    stale.write.mode("append").partitionBy("run", "sample").parquet(f"{out}/thresholds")
 
     report = cohort.run_cohort(spark, reads, contigs, targets, map_lines, out, "final", samples_per_job=2)
     assert _set(report) == expected
     done = spark.read.parquet(f"{out}/done").groupBy("sample").count()
     assert {r["sample"]: r["count"] for r in done.collect()} == {s: 1 for s in samples}
-    published = spark.read.parquet(f"{out}/thresholds")
-    assert published.filter(F.col("x30") < 0).count() == 0
+    assert cohort.published(spark, out, "thresholds").filter(F.col("x30") < 0).count() == 0
+    listed = publish_file_report(spark, f"{out}/manifest", out, "listed")  # repeated target lines are equal in a file
+    once = cohort.published(spark, out, "thresholds").drop("ord").distinct()
+    assert _set(listed.drop("threshold")) == _set(cohort.report_from_counts(once))
 
     again = cohort.run_cohort(spark, reads, contigs, targets, map_lines, out, "final")
     assert _set(again) == expected
@@ -59,3 +65,42 @@ def test_upsert_is_order_and_boundary_independent(spark, odd, scratch):
     assert _set(backward) == expected
     by_day = [rows.filter(F.dayofmonth("written_at") % 2 == k) for k in (1, 0)]
     assert _set(merge_batches(spark, f"{scratch}/c", by_day + by_day)) == expected
+
+
+def test_a_run_stopped_at_any_write_publishes_nothing_of_it(spark, scratch, monkeypatch):
+    contigs = spark.createDataFrame([("chr1", 120), ("chr2", 10)], "chrom string, length bigint")
+    targets = spark.createDataFrame(H3_TARGETS, TARGET_SCHEMA)
+    deeper = H3_READS + [("S", "r9", 0, "chr1", 107, 60, "3M")]
+    cohort._publish_group(spark, spark.createDataFrame(H3_READS, READ_SCHEMA), contigs, targets, scratch, 100)
+    before = {name: _set(cohort.published(spark, scratch, name)) for name in cohort.OUTPUTS}
+    assert all(before.values())
+    write, again = cohort._write, spark.createDataFrame(deeper, READ_SCHEMA)
+
+    for stop in range(len(cohort.OUTPUTS) + 2):
+        left = iter(range(stop))
+
+        def stopping(writer, path):
+            if next(left, None) is None:
+                raise InterruptedError(path)
+            write(writer, path)
+
+        monkeypatch.setattr(cohort, "_write", stopping)
+        with pytest.raises(InterruptedError):
+            cohort._publish_group(spark, again, contigs, targets, scratch, 100)
+        assert {name: _set(cohort.published(spark, scratch, name)) for name in cohort.OUTPUTS} == before
+    monkeypatch.undo()
+    cohort._publish_group(spark, again, contigs, targets, scratch, 100)
+    after = {name: _set(cohort.published(spark, scratch, name)) for name in cohort.OUTPUTS}
+    assert all(after[name] != before[name] and len(after[name]) > 0 for name in cohort.OUTPUTS)
+
+
+def test_a_merge_opens_only_the_buckets_of_its_labels(spark, odd, scratch):
+    rows = read_table(spark, odd, "threshold_counts")
+    store = ThresholdStore(spark, scratch)
+    store.merge(rows)
+    one = rows.where(F.col("file_path") == rows.agg(F.min("file_path")).first()[0])
+    touched = store.merge(one)
+    stored = store.touched_rows(store.raw_path, touched)
+    assert stored.count() > 0
+    scans = [line for line in stored._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line]
+    assert any(re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ (=|IN)", line) for line in scans), scans

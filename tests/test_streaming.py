@@ -38,6 +38,30 @@ def test_region_report_stream_retracts_superseded_files(spark, odd, scratch):
     assert _set(ingest.read_region_report(spark, out)) == _set(report.region_report(rows))
 
 
+def test_a_newer_file_without_named_regions_clears_the_older_report(spark, scratch):
+    schema = "file_path string, chrom string, start_pos bigint, end_pos bigint, region string, x0 bigint, x1 bigint, x10 bigint, x20 bigint, x30 bigint, x100 bigint, written_at string"
+    counts, source, out = (9, 9, 9, 9, 9, 9), f"{scratch}/in", f"{scratch}/out"
+    for n, (folder, region, day) in enumerate([("a", "G.e", "2026-01-01"), ("b", None, "2026-01-02")]):
+        rows = [(f"/{folder}/md_S.thresholds.bed.gz", "chr1", 0, 9, region, *counts, day), ("/a/md_T.thresholds.bed.gz", "chr1", 0, 9, "G.e", *counts, day)]
+        df = spark.createDataFrame(rows, schema).withColumn("written_at", F.to_timestamp("written_at"))
+        _drop(df, source, n)
+        ingest.region_report_stream(_stream(spark, source, df.schema), out, f"{out}/_cp")
+        assert sorted(r["sample"] for r in ingest.read_region_report(spark, out).collect()) == ["md_S", "md_T"][n:]
+
+
+def test_state_is_kept_on_disk_over_restarts(spark, scratch):
+    rows = [("S", "r1", 0, "chr1", 5, 60, "9M"), ("S", "r2", 0, "chr1", 5, 60, "9M")]
+    source, out, before = f"{scratch}/in", f"{scratch}/out", spark.conf.get(ingest.STATE_PROVIDER)
+    for n in range(3):
+        df = spark.createDataFrame(rows[: n + 1], "sample string, read_id string, flag int, chrom string, start_pos bigint, mapq int, cigar string")
+        _drop(df, source, n)
+        queries = ingest.read_counts_stream(_stream(spark, source, df.schema), out, f"{out}/_cp")
+        metrics = [q.lastProgress["stateOperators"][0]["customMetrics"] for q in queries]
+        assert all(any(name.startswith("rocksdb") for name in m) for m in metrics)
+        assert [tuple(r) for r in ingest.read_read_counts(spark, out).collect()] == [("S", min(n + 1, 2), min(n + 1, 2), 0, min(n + 1, 2))]
+    assert spark.conf.get(ingest.STATE_PROVIDER) == before
+
+
 def test_daily_ingest_stream_counts_each_row_once(spark, odd, scratch):
     rows = read_table(spark, odd, "threshold_counts")
     source, out = f"{scratch}/in", f"{scratch}/out"
