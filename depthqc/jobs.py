@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depthqc.functions import name_prefix
 from depthqc.operators import (
-    alignments, annotate, audit, cohort, cohort_depth, depth, gtf, manifest, panel, publication, report, risk, samples,
+    alignments, annotate, audit, cohort, cohort_depth, depth, gtf, manifest, panel, publication, region_depth, report, risk, samples,
     sexcheck,
 )
 from depthqc.plans import cohort as cohort_run
-from depthqc.plans.release import switch_release
+from depthqc.plans.release import rebuild_panel, switch_release
 from depthqc.plans.upsert import merge_batches
 from depthqc.session import scratch_path
 from depthqc.streaming import ingest
@@ -225,6 +226,12 @@ def panel_release_switch(spark: SparkSession, root: str) -> DataFrame:
                           scratch_path(spark, "panel-release"), "targets.bed")
 
 
+def panel_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Padded coding exons of the panel's transcripts, published below the shared checkpoint folder."""
+    return rebuild_panel(spark, _targets(spark, root), read_table(spark, root, "gtf_lines"), read_table(spark, root, "contigs"),
+                         scratch_path(spark, "panel-rebuild"))
+
+
 # --- Panel intervals -----------------------------------------------------------
 
 def target_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -410,6 +417,35 @@ def target_gc_bias(spark: SparkSession, root: str) -> DataFrame:
     return cohort_depth.target_gc_bias(_target_overlaps(spark, root), _targets(spark, root), read_table(spark, root, "target_sequences"))
 
 
+def panel_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Every sample's 30X result per transcript under the present panel and one rebuilt from the GTF."""
+    targets, contigs = _targets(spark, root), _contigs(spark, root)
+    rebuilt = panel.coding_panel(gtf.coding_lines(read_table(spark, root, "gtf_lines")), annotate.panel_transcripts(targets), contigs)
+    lines = region_depth.panel_lines(targets.where("name is not null").withColumn("transcript_id", name_prefix("name")),
+                                     rebuilt.withColumn("transcript_id", name_prefix("transcript")))
+    return region_depth.panel_change(_target_overlaps(spark, root, cohort_depth.distinct_intervals(lines)), lines)
+
+
+def ambiguous_coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Regions that reach 30X only thanks to reads that fit several places (mapping quality 0)."""
+    reads, contigs, annotated = _reads(spark, root), _contigs(spark, root), annotate_targets(spark, root)
+    placed = alignments.covered_intervals(reads.where("mapq <> 0"))
+    both = [region_depth.region_depths(depth.run_target_overlaps(depth.depth_tile_runs(reads, contigs, annotated, intervals=x), annotated), annotated)
+            for x in (None, placed)]
+    return cohort_run.with_report_label(region_depth.resting_on_ambiguous_reads(*both))
+
+
+def topup_sequencing_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, regions that would reach 30X if the library were sequenced up to ten times as much."""
+    annotated = annotate_targets(spark, root)
+    return region_depth.topup_plan(_reads(spark, root), region_depth.region_depths(_target_overlaps(spark, root, annotated), annotated))
+
+
+def base_yield_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, what became of every aligned base."""
+    return region_depth.base_yield(_reads(spark, root), on_target_rate(spark, root))
+
+
 # --- Submissions -------------------------------------------------------------------
 
 def cram_sample_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,8 @@ def reference_length(cigar: Column) -> Column:
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
 
 
-def _covered_length(text: Column) -> Column:
+def covered_length(text: Column) -> Column:
+    """Bases that a CIGAR aligns (M, = and X lengths)."""
     lengths = F.regexp_extract_all(text, F.lit(r"([0-9]+)[M=X]"), 1)
     return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))
 
@@ -77,7 +78,7 @@ def cigar_blocks(start: Column, cigar: Column) -> Column:
     (most reads) skips the array work.
     """
     segments = F.split(cigar, r"[0-9]+[DN]")
-    covered = F.transform(segments, _covered_length)
+    covered = F.transform(segments, covered_length)
     gaps = F.transform(F.regexp_extract_all(cigar, F.lit(r"([0-9]+)[DN]"), 1), lambda x: x.cast("bigint"))
     steps = F.zip_with(covered, F.concat(gaps, F.array(F.lit(0).cast("bigint"))),
                        lambda c, g: c + F.coalesce(g, F.lit(0).cast("bigint")))
