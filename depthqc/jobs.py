@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depthqc.functions import name_prefix
 from depthqc.operators import (
-    alignments, annotate, audit, cohort, cohort_depth, depth, gtf, manifest, panel, publication, region_depth, report, risk, samples,
-    sexcheck,
+    alignments, annotate, audit, cohort, cohort_depth, copy_number, depth, gtf, manifest, panel, publication, region_depth, report, risk,
+    samples, sexcheck,
 )
 from depthqc.plans import cohort as cohort_run
 from depthqc.plans.release import rebuild_panel, switch_release
@@ -412,6 +412,11 @@ def exon_copy_ratios(spark: SparkSession, root: str) -> DataFrame:
     return cohort_depth.exon_copy_ratios(_target_overlaps(spark, root), _targets(spark, root))
 
 
+def copy_number_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Per sample, deleted and duplicated stretches of neighbouring targets."""
+    return copy_number.copy_number_segments(_target_overlaps(spark, root), _targets(spark, root))
+
+
 def target_gc_bias(spark: SparkSession, root: str) -> DataFrame:
     """Per sample, target coverage by the targets' share of G and C."""
     return cohort_depth.target_gc_bias(_target_overlaps(spark, root), _targets(spark, root), read_table(spark, root, "target_sequences"))
