@@ -245,10 +245,12 @@ def _compare(length: int):
 
 
 def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``(doc_id, text_hash, starts)``: the stretches of places where a repeated string starts.
+    """``(id, text_hash, starts)``: the stretches of places where a repeated string starts.
 
-    ``starts`` is an array of ``(first, last)`` byte places.  Only documents
-    with such a place have a row.  ``docs`` needs ``doc_id``, ``text_hash`` and ``text``.
+    ``starts`` is an array of ``(first, last)`` byte places, and ``id`` a struct
+    that holds the ``doc_id``: it equals another one also where that is null, so
+    rows grouped by it can be joined by it where they are.  Only documents with
+    such a place have a row.  ``docs`` needs ``doc_id``, ``text_hash`` and ``text``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -277,10 +279,10 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     compared = kinds.join(cores, "core").select(
         "core", F.pmod(F.xxhash64("stretch"), parts).cast("int").alias("part"), "stretch", (F.col("n") == 1).alias("alone"),
         (parts > 1).alias("split"), "doc_id", "text_hash", "first", "last")
-    wanted = compared.groupBy("doc_id", "text_hash").agg(
+    document = F.struct("doc_id").alias("id")
+    wanted = compared.groupBy(document, "text_hash").agg(
         F.collect_list(F.struct("core", "part", "stretch", "alone", "split", "first", "last")).alias("cuts"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text").join(
-        wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    texts = docs.select(document, "text_hash", "text").join(wanted, ["id", "text_hash"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,7 +308,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         "doc_id", "text_hash", (F.col("first") + F.col("start")).alias("first"), (F.col("first") + F.col("start")).alias("last"))
     whole = found.join(kinds.where("n > 1").select("core", "stretch"), ["core", "stretch"], "left_semi").select(
         "doc_id", "text_hash", "first", "last")
-    return whole.unionByName(edges).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    return whole.unionByName(edges).groupBy(document, "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
 def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -329,8 +331,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, keep_text: bool = True, a
     digest, same_id, same_digest, starts, both = (free_name(docs, x) for x in ("text_hash", "same_id", "same_hash", "starts", "repeats"))
     keyed = docs.withColumn(digest, F.xxhash64("text"))
     repeats = find_repeats(keyed.select("doc_id", F.col(digest).alias("text_hash"), "text"), length).select(
-        F.col("doc_id").alias(same_id), F.col("text_hash").alias(same_digest), F.col("starts").alias(starts))
-    joined = keyed.join(repeats, F.col("doc_id").eqNullSafe(F.col(same_id)) & (F.col(digest) == F.col(same_digest)), "left")
+        F.col("id").alias(same_id), F.col("text_hash").alias(same_digest), F.col("starts").alias(starts))
+    joined = keyed.join(repeats, (F.struct("doc_id") == F.col(same_id)) & (F.col(digest) == F.col(same_digest)), "left")
     joined = joined.withColumn(both, F.struct("text", starts)).drop(digest, same_id, same_digest, starts, *([] if keep_text else ["text"]))
 
     def make():
