@@ -17,7 +17,7 @@ from depthqc.operators import (
 from depthqc.plans import cohort as cohort_run
 from depthqc.plans.release import rebuild_panel, switch_release
 from depthqc.plans.upsert import merge_batches
-from depthqc.session import scratch_path
+from depthqc.session import scratch_path, written_once
 from depthqc.streaming import ingest
 from depthqc.sources import read_table
 
@@ -54,19 +54,19 @@ def multi_threshold_region_deficit(spark: SparkSession, root: str) -> DataFrame:
 
 def region_classification_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Classification sheet in long form: anchor regions by every sample."""
-    long = report.anchored_long(region_coverage_report(spark, root), "region", ["status"])
+    long = report.anchored_long(written_once(region_coverage_report(spark, root)), "region", ["status"])
     return long.select("region", "sample", "status")
 
 
 def region_score_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Score sheet in long form: anchor regions by every sample."""
-    long = report.anchored_long(region_coverage_report(spark, root), "region", ["score"])
+    long = report.anchored_long(written_once(region_coverage_report(spark, root)), "region", ["score"])
     return long.select("region", "sample", "score")
 
 
 def gene_status_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Gene sheets in long form, one anchor per threshold."""
-    long = report.anchored_long(multi_threshold_gene_report(spark, root), "gene_name",
+    long = report.anchored_long(written_once(multi_threshold_gene_report(spark, root)), "gene_name",
                                 ["status", "score"], by=["threshold"])
     return long.select("threshold", "gene_name", "sample", "status", "score")
 
@@ -492,7 +492,7 @@ def resume_cohort_qc(spark: SparkSession, root: str) -> DataFrame:
 def wide_classification_workbook(spark: SparkSession, root: str) -> DataFrame:
     """The classification and score sheets side by side: one row per anchor
     region, a status column and a ``score_`` column per sample."""
-    sheets = cohort_run.report_sheets(region_coverage_report(spark, root), "region")
+    sheets = cohort_run.report_sheets(written_once(region_coverage_report(spark, root)), "region")
     return sheets["classification"].join(sheets["scores"], "region", "left").orderBy("region")
 
 

@@ -44,6 +44,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def written_once(rows: DataFrame) -> DataFrame:
+    """``rows``, computed now and kept in the shared folder, for results that read them several times."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
