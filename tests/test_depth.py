@@ -221,3 +221,11 @@ def test_samples_without_bases_keep_their_row(spark):
         runs = depth.depth_tile_runs(reads, contigs, lines)
         found = depth.coverage_uniformity(depth.target_depth_histogram(runs, lines), lines, samples).collect()
         assert sorted(map(tuple, found)) == wanted
+
+
+def test_only_mates_that_touch_are_joined(spark):
+    """Blocks of three proper records, of which two touch, and an equal pair of blocks that is none."""
+    rows = [("S", "a", 2, "chr1", *x) for x in ((0, 5), (5, 7), (1, 3), (9, 12))] + [("S", "a", 0, "chr1", 2, 4), ("S", "a", 16, "chr1", 2, 4)]
+    blocks = spark.createDataFrame(rows, "sample string, read_id string, flag int, chrom string, start_pos bigint, end_pos bigint")
+    merged = alignments.merge_mate_overlaps(blocks).collect()
+    assert sorted((r["start_pos"], r["end_pos"]) for r in merged) == [(0, 7), (2, 4), (2, 4), (9, 12)]
