@@ -223,6 +223,17 @@ def test_samples_without_bases_keep_their_row(spark):
         assert sorted(map(tuple, found)) == wanted
 
 
+def test_depth_is_shuffled_by_tile_once_into_maximal_runs(spark):
+    """One read ends where the next begins, and the panel reaches beyond the contig."""
+    reads = spark.createDataFrame([("S", "a", 0, "chr1", 2, 60, "3M"), ("S", "b", 0, "chr1", 5, 60, "4M")], READ_SCHEMA)
+    contigs = spark.createDataFrame([("chr1", 12)], "chrom string, length bigint")
+    targets = spark.createDataFrame([(1, "chr1", 10, 15, "T", None, None)], TARGET_SCHEMA)
+    runs = depth.depth_tile_runs(reads, contigs, targets)
+    assert sorted((r["start_pos"], r["end_pos"], r["depth"]) for r in runs.collect()) == [(0, 2, 0), (2, 9, 1), (9, 12, 0), (12, 15, 0)]
+    shuffles = [x for x in runs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].splitlines() if "Exchange hashpartitioning" in x and "tile" in x]
+    assert len(shuffles) == 1
+
+
 def test_only_mates_that_touch_are_joined(spark):
     """Blocks of three proper records, of which two touch, and an equal pair of blocks that is none."""
     rows = [("S", "a", 2, "chr1", *x) for x in ((0, 5), (5, 7), (1, 3), (9, 12))] + [("S", "a", 0, "chr1", 2, 4), ("S", "a", 16, "chr1", 2, 4)]
