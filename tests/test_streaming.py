@@ -3,6 +3,8 @@ with the batch jobs."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from depthqc.functions import sample_label
@@ -95,3 +97,13 @@ def test_manifest_stream_matches_batch(spark, odd, scratch):
     _drop(lines.filter(F.col("ord") <= 100), source, 2)
     ingest.manifest_paths_stream(_stream(spark, source, lines.schema), out, f"{out}/_cp")
     assert _set(ingest.read_manifest_paths(spark, out)) == _set(manifest.clean_manifest(lines))
+
+
+def test_a_backlog_of_files_is_one_batch(spark, scratch):
+    schema = "file_path string, chrom string, start_pos bigint, end_pos bigint, region string, x0 bigint, x1 bigint, x10 bigint, x20 bigint, x30 bigint, x100 bigint, written_at timestamp"
+    for n in range(3):
+        row = (f"/a/md_S{n}.thresholds.bed.gz", "chr1", 0, 9, "G.e", 9, 9, 9, 9, 9, 9, datetime(2026, 1, 2, 12))
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/threshold_counts.parquet")
+    query = ingest.daily_ingest_stream(ingest.table_stream(spark, scratch, "threshold_counts"), f"{scratch}/out", f"{scratch}/out/_cp")
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    assert [tuple(r)[1:] for r in ingest.read_daily_ingest(spark, f"{scratch}/out").collect()] == [(3, 3, 3)]
