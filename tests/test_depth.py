@@ -240,3 +240,10 @@ def test_only_mates_that_touch_are_joined(spark):
     blocks = spark.createDataFrame(rows, "sample string, read_id string, flag int, chrom string, start_pos bigint, end_pos bigint")
     merged = alignments.merge_mate_overlaps(blocks).collect()
     assert sorted((r["start_pos"], r["end_pos"]) for r in merged) == [(0, 7), (2, 4), (2, 4), (9, 12)]
+
+
+def test_records_stay_in_place_when_samples_are_chosen(spark):
+    reads = spark.createDataFrame([(x, "a", 0, "chr1", 2, 60, "3M") for x in "STS"], READ_SCHEMA)
+    chosen = alignments.reads_of(reads, spark.createDataFrame([("S",)], "sample string").checkpoint())
+    assert [r["sample"] for r in chosen.collect()] == ["S", "S"]
+    assert "hashpartitioning" not in chosen._jdf.queryExecution().executedPlan().toString()
