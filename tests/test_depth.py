@@ -247,3 +247,23 @@ def test_records_stay_in_place_when_samples_are_chosen(spark):
     chosen = alignments.reads_of(reads, spark.createDataFrame([("S",)], "sample string").checkpoint())
     assert [r["sample"] for r in chosen.collect()] == ["S", "S"]
     assert "hashpartitioning" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_depth_shuffles_reads_once_into_tasks_that_stay_small(spark, monkeypatch):
+    """Mates merge and records repeat across a tile's edge; the tasks follow the number of records."""
+    from depthqc import session
+
+    contigs = spark.createDataFrame([("chr1", 250)], "chrom string, length bigint")
+    targets = spark.createDataFrame([(1, "chr1", 95, 130)], "ord bigint, chrom string, start_pos bigint, end_pos bigint")
+    rows = [("s", "a", 99, "chr1", 90, 60, "20M"), ("s", "a", 147, "chr1", 95, 60, "5M5D20M"), ("s", "b", 0, "chr1", 98, 0, "4M")]
+    tasks = spark.sparkContext.defaultParallelism + 3
+    reads = spark.createDataFrame(rows + rows[2:] * (tasks - 3), "sample string, read_id string, flag int, chrom string, start_pos bigint, mapq int, cigar string")
+    monkeypatch.setattr(session, "ROWS_IN_TASK", 1)
+    runs = depth.depth_tile_runs(reads, contigs, targets, width=100, on_panel=True, part=F.col("mapq") != 0)
+    plan = runs._jdf.queryExecution().executedPlan().toString()
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    assert any(f", {tasks})" in x for x in shuffles) and not any("read_id" in x for x in shuffles)
+    found = {(r.in_part, r.start_pos, r.end_pos, r.depth) for r in runs.collect()}
+    assert found == {
+        (False, 0, 90, 0), (False, 90, 98, 1), (False, 98, 100, 2), (False, 100, 102, 2), (False, 102, 125, 1), (False, 125, 200, 0),
+        (True, 0, 90, 0), (True, 90, 100, 1), (True, 100, 125, 1), (True, 125, 200, 0)}
