@@ -267,3 +267,23 @@ def test_depth_shuffles_reads_once_into_tasks_that_stay_small(spark, monkeypatch
     assert found == {
         (False, 0, 90, 0), (False, 90, 98, 1), (False, 98, 100, 2), (False, 100, 102, 2), (False, 102, 125, 1), (False, 125, 200, 0),
         (True, 0, 90, 0), (True, 90, 100, 1), (True, 100, 125, 1), (True, 125, 200, 0)}
+
+
+def test_runs_stay_in_their_tasks_to_meet_the_panel(spark):
+    reads = spark.createDataFrame([(f"S{k % 3}", f"r{k}", 0, "chr1", 97 * k, 60, "150M") for k in range(300)], READ_SCHEMA)
+    contigs = spark.createDataFrame([("chr1", 40_000)], "chrom string, length bigint")
+    lines = spark.createDataFrame([(k, "chr1", 400 * k, 400 * k + 90, f"T{k}", None, None) for k in range(80)], TARGET_SCHEMA)
+    # as for a panel too large to be sent to every task, and with tasks too large to be joined
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        runs = depth.depth_tile_runs(reads, contigs, lines, 1_000, on_panel=True)
+        marked = runs.withColumn("sample", F.struct("sample", F.spark_partition_id().alias("task")))
+        met = depth.run_target_overlaps(marked, lines, 1_000, 100).select("sample.task", F.spark_partition_id().alias("now")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({x.now for x in met}) > 1
+    assert all(x.task == x.now for x in met)
