@@ -71,9 +71,13 @@ class ThresholdStore:
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of threshold rows; returns the labels it touched."""
-        rows = batch.select(*ROW_COLUMNS).dropDuplicates().withColumn("sample", sample_label("file_path"))
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(BUCKETS)).cast("int"))
-        touched = rows.select("bucket", "sample").distinct().checkpoint()
+        def with_label(rows: DataFrame) -> DataFrame:
+            labelled = rows.withColumn("sample", sample_label("file_path"))
+            return labelled.withColumn("bucket", F.pmod(F.xxhash64("sample"), F.lit(BUCKETS)).cast("int"))
+
+        rows = with_label(batch.select(*ROW_COLUMNS).dropDuplicates())
+        # the labels come from the paths alone, so that whole rows are compared only once
+        touched = with_label(batch.select("file_path")).select("bucket", "sample").distinct().checkpoint()
         known = self.touched_rows(self.raw_path, touched)
         same = [rows[c].eqNullSafe(known[c]) for c in ROW_COLUMNS]
         cond = same[0]
