@@ -287,3 +287,21 @@ def test_runs_stay_in_their_tasks_to_meet_the_panel(spark):
             spark.conf.set(name, value)
     assert len({x.now for x in met}) > 1
     assert all(x.task == x.now for x in met)
+
+
+def test_reads_for_very_many_tasks_are_spread_before(spark, monkeypatch):
+    """Spark writes rows for up to 200 tasks without holding them in memory."""
+    from depthqc import session
+
+    contigs = spark.createDataFrame([("chr1", 30)], "chrom string, length bigint")
+    reads = spark.createDataFrame([("S", f"r{k}", 0, "chr1", k % 20, 60, "5M") for k in range(201)], READ_SCHEMA)
+
+    def dealt():
+        runs = depth.depth_tile_runs(reads, contigs, width=10)
+        plan = runs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        return sorted(map(tuple, runs.collect())), sum("REPARTITION_BY_NUM" in x and ", 200)" in x for x in plan.splitlines())
+
+    few, shuffles = dealt()
+    assert not shuffles
+    monkeypatch.setattr(session, "ROWS_IN_TASK", 1)
+    assert dealt() == (few, 1)
