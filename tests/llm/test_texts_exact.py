@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from depthqc.llm import byte_pairs, decontamination, quality_limits, simhash, suffixes, token_lengths
+from depthqc.llm import byte_pairs, decontamination, quality_limits, simhash, suffixes, texts, token_lengths
 from tests.llm.conftest import odd_rows, prose
 
 
@@ -242,3 +244,22 @@ def test_usual_limits_move_smoothly_as_a_source_grows(spark):
     few, below, above, many = map(most, (2, 99, 100, 20_000))
     assert few > many + 1
     assert abs(below - above) < 0.5
+
+
+def test_batches_are_taken_in_parts_of_few_bytes():
+    long, short = "x" * 5_000_000, "y" * 1_000
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(10_002), "text": [None, *[short] * 10_000, long]})
+    parts = list(texts.in_parts([batch, batch.slice(0, 0)], 1))
+    assert [x for part in parts for x in part.column(0).to_pylist()] == list(range(10_002))
+    assert max(part.column(1).nbytes for part in parts) < len(long) + texts.TEXT_BYTES
+
+
+def test_hashing_long_texts_takes_little_memory():
+    made = [np.random.default_rng(k).bytes(300_000) for k in range(5)]
+    tracemalloc.start()
+    finder = suffixes.StretchFinder(400)
+    for pieces in suffixes._pieces(made, 400):
+        finder.find([x for *_, x in pieces])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60_000_000
