Compute the depth of panel tiles once for both scopes of depth_distribution

Symptom: depth_distribution shuffled over four times as many bytes as it read: nearly every read crossed the network twice.
Evidence: reads were dealt to tiles once for whole contigs and again for the tiles that hold targets; over 0.09 GB these two stages wrote 217 and 180 MB.
Fix: tiles with targets and tiles without are computed apart, and each tile with a target is itself a line that its runs are counted on, so both scopes come from the same runs. Samples still spread out on tiles without targets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3017 -> 1949 s, shuffle 6.40 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 773 -> 773 MB; at 6 GB of input CPU 14217 -> 9808 s, shuffle 39.21 -> 28.21 GB, spill 0.61 -> 0.45 GB, read 6.63 -> 6.63 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1480 -> 1485 MB; with hot keys, at 1 GB of input CPU 2687 -> 1986 s, shuffle 6.36 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 740 -> 739 MB.

@@ -338,8 +338,17 @@ def _scoped(spark: SparkSession, root: str) -> DataFrame:
     return depth.scope_histograms(runs, _target_overlaps(spark, root, targets), targets, contigs)
 
 
+def _scoped_once(spark: SparkSession, root: str) -> DataFrame:
+    """As ``_scoped``, with each read in one of two parts: where the panel lies, both scopes come from the same runs."""
+    reads, contigs = _reads(spark, root), _contigs(spark, root)
+    lines = depth.scope_lines(_targets(spark, root), contigs)
+    off_panel = depth.depth_tile_runs(reads, contigs, lines, off_panel=True)
+    overlaps = depth.run_target_overlaps(depth.depth_tile_runs(reads, contigs, lines, on_panel=True), lines)
+    return depth.scope_histograms(off_panel, overlaps, None, contigs)
+
+
 def depth_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return depth.depth_distribution(_scoped(spark, root))
+    return depth.depth_distribution(_scoped_once(spark, root))
 
 
 def depth_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -180,24 +180,25 @@ def panel_tiles(targets: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
 
 def depth_tile_runs(reads: DataFrame, contigs: DataFrame, targets: DataFrame | None = None,
                     width: int = DEPTH_TILE_WIDTH, intervals: DataFrame | None = None, on_panel: bool = False,
-                    part: Column | None = None) -> DataFrame:
+                    part: Column | None = None, off_panel: bool = False) -> DataFrame:
     """Reads to tile runs for every sample with kept records.
 
     ``intervals`` replaces the covered intervals derived from ``reads`` (for
     example a sampled subset); the sample set always comes from ``reads``.
-    ``on_panel`` leaves out tiles that hold no target.  With ``part``, a
-    condition on records, all tiles come twice: with the depth of all records,
-    and with ``in_part`` for that of the records that meet it.
+    ``on_panel`` leaves out tiles that hold no target, ``off_panel`` those that
+    hold one.  With ``part``, a condition on records, all tiles come twice: with
+    the depth of all records, and with ``in_part`` for that of the records that
+    meet it.
     """
     scaffold, n_reads = scaffold_pieces(kept_samples(reads), scaffold_spans(contigs, targets), width), reads.count()
     if intervals is None:
         found = tile_records(spread(reads, n_reads, "chrom", _tile(F.col("start_pos"), width)), contigs, width)
     else:
         found = read_pieces(intervals, contigs, width)
-    if on_panel:
+    if on_panel or off_panel:
         # one row per tile of the genome at most
-        tiles = F.broadcast(panel_tiles(targets, width))
-        scaffold, found = (x.join(tiles, ["chrom", "tile"], "left_semi") for x in (scaffold, found))
+        tiles, kept = F.broadcast(panel_tiles(targets, width)), "left_semi" if on_panel else "left_anti"
+        scaffold, found = (x.join(tiles, ["chrom", "tile"], kept) for x in (scaffold, found))
     if intervals is None:
         scaffold = scaffold.drop("reads")
     # the panel meets its runs by tile, whatever their sample
@@ -387,25 +388,44 @@ def target_depth_quantiles(histogram: DataFrame, targets: DataFrame,
     return cum.groupBy("sample").agg(F.max("total").alias("bases"), *picks)
 
 
-def scope_histograms(runs: DataFrame, histogram: DataFrame, targets: DataFrame, contigs: DataFrame) -> DataFrame:
+def scope_lines(targets: DataFrame, contigs: DataFrame, width: int = DEPTH_TILE_WIDTH) -> DataFrame:
+    """Lines whose overlaps with the runs on the panel give both scopes of ``scope_histograms``.
+
+    Their ``ord`` names the scope and the contig: 'region' for the target
+    lines, and 'global' for one more line over each tile that holds a target.
+    """
+    counted = targets.filter(F.col("end_pos") > F.col("start_pos")).join(contigs.select("chrom"), "chrom", "left_semi").select(
+        "ord", F.struct(F.lit("region").alias("scope"), "chrom").alias("counted"))
+    region = targets.join(counted, "ord").select(F.col("counted").alias("ord"), "chrom", "start_pos", "end_pos")
+    tiles = panel_tiles(region, width).join(F.broadcast(contigs.select("chrom", "length")), "chrom").select(
+        F.struct(F.lit("global").alias("scope"), "chrom").alias("ord"), "chrom",
+        F.greatest(F.col("tile") * width, F.lit(0)).alias("start_pos"), F.least((F.col("tile") + 1) * width, "length").alias("end_pos"))
+    return region.unionByName(tiles.filter(F.col("end_pos") > F.col("start_pos")))
+
+
+def scope_histograms(runs: DataFrame, histogram: DataFrame, targets: DataFrame | None, contigs: DataFrame) -> DataFrame:
     """``(sample, chrom, depth, bases, scope)`` for the 'global' scope (every
     dictionary contig) and the 'region' scope (non-empty target lines on
     dictionary contigs), with ``chrom = 'total'`` rows summing each scope.
 
     ``histogram`` holds ``(sample, ord, depth, bases)``: run-target overlaps
-    or their per-depth histogram.  Per-contig and total rows come from one
-    aggregation over grouping sets, so the runs are not computed again for
-    the totals.
+    or their per-depth histogram.  Without ``targets`` it is that of
+    ``scope_lines``, and ``runs`` are only those off the panel.  Per-contig and
+    total rows come from one aggregation over grouping sets, so the runs are not
+    computed again for the totals.
     """
     genome = known_runs(runs, contigs).select(
         "sample", F.lit("global").alias("scope"), "chrom", "depth",
         (F.col("end_pos") - F.col("start_pos")).alias("bases"))
-    lines = targets.filter(F.col("end_pos") > F.col("start_pos")).join(
-        contigs.select("chrom"), "chrom", "left_semi").select("ord", "chrom")
-    region = histogram.join(lines, "ord", "inner").select(
-        "sample", F.lit("region").alias("scope"), "chrom", "depth", "bases")
+    if targets is None:
+        on_lines = histogram.select("sample", "ord.scope", "ord.chrom", "depth", "bases")
+    else:
+        lines = targets.filter(F.col("end_pos") > F.col("start_pos")).join(
+            contigs.select("chrom"), "chrom", "left_semi").select("ord", "chrom")
+        on_lines = histogram.join(lines, "ord", "inner").select(
+            "sample", F.lit("region").alias("scope"), "chrom", "depth", "bases")
     keys = ["sample", "scope", "chrom", "depth"]
-    sums = genome.unionByName(region).groupingSets(
+    sums = genome.unionByName(on_lines).groupingSets(
         [keys, ["sample", "scope", "depth"]], *keys
     ).agg(F.sum("bases").alias("bases"), F.grouping("chrom").alias("is_total"))
     return sums.filter(F.col("bases") > 0).select(

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from depthqc import jobs
 from depthqc.operators import alignments, depth, panel
 from depthqc.sources import read_table
 from tests import brute_depth
@@ -305,3 +306,29 @@ def test_reads_for_very_many_tasks_are_spread_before(spark, monkeypatch):
     assert not shuffles
     monkeypatch.setattr(session, "ROWS_IN_TASK", 1)
     assert dealt() == (few, 1)
+
+
+def test_scopes_from_two_parts_equal_those_of_all_runs(spark):
+    """The panel has a line number twice, an empty line, lines beyond a contig's end and one on an unknown contig."""
+    contigs = spark.createDataFrame([("chr1", 95), ("chr2", 40), ("chr3", 5)], "chrom string, length bigint")
+    lines = [(1, "chr1", 12, 18), (2, "chr1", 15, 41), (2, "chr2", 3, 9), (3, "chr1", 70, 70), (4, "chr2", 36, 58), (5, "chr9", 0, 7), (6, "chr3", 20, 25)]
+    targets = spark.createDataFrame(lines, "ord bigint, chrom string, start_pos bigint, end_pos bigint")
+    rows = [(f"S{k % 2}", f"r{k}", 0, f"chr{1 + k % 3}", 7 * k % 90 - 3, 60, "4M3D9M") for k in range(40)]
+    reads = spark.createDataFrame(rows + rows[:5] + [("EMPTY", "e", 0, "chr1", 1, 60, "5S")], READ_SCHEMA)
+    runs = depth.depth_tile_runs(reads, contigs, targets, 10)
+    wanted = depth.scope_histograms(runs, depth.run_target_overlaps(runs, targets, 10, 4), targets, contigs).collect()
+
+    scopes = depth.scope_lines(targets, contigs, 10)
+    on_panel, off_panel = (depth.depth_tile_runs(reads, contigs, scopes, 10, **{part: True}) for part in ("on_panel", "off_panel"))
+    found = depth.scope_histograms(off_panel, depth.run_target_overlaps(on_panel, scopes, 10, 4), None, contigs).collect()
+    assert {r["sample"] for r in found} == {"S0", "S1", "EMPTY"}
+    assert sorted(map(tuple, found)) == sorted(map(tuple, wanted))
+
+
+@pytest.mark.parametrize("job", [jobs.depth_distribution])
+def test_depth_of_a_tile_is_computed_once_for_both_scopes(spark, sf001, monkeypatch, job):
+    made, compute = [], depth.depth_tile_runs
+    monkeypatch.setattr(depth, "depth_tile_runs", lambda *args, **options: made.append(compute(*args, **options)) or made[-1])
+    job(spark, sf001)
+    tiles = [{tuple(r) for r in runs.select("chrom", "tile").distinct().collect()} for runs in made]
+    assert sum(map(len, tiles)) == len(set().union(*tiles)) > 0
