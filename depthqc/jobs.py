Compute the depth of panel tiles once for both scopes of depth_summary

Symptom: depth_summary shuffled over four times as many bytes as it read.
Evidence: it dealt the reads to tiles twice, once for whole contigs and once for targets; over 0.09 GB these two stages wrote 217 and 179 MB.
Fix: it takes its histogram from tiles on and off the panel that are computed apart, as depth_distribution does, so each read is dealt once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2727 -> 1992 s, shuffle 6.39 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 773 -> 773 MB; at 6 GB of input CPU 14548 -> 9602 s, shuffle 39.20 -> 28.20 GB, spill 0.26 -> 0.45 GB, read 6.63 -> 6.63 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 1745 -> 1485 MB; with hot keys, at 1 GB of input CPU 3030 -> 1821 s, shuffle 6.36 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 740 -> 739 MB.

@@ -333,13 +333,7 @@ def approx_target_depth_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scoped(spark: SparkSession, root: str) -> DataFrame:
-    targets, contigs = _targets(spark, root), _contigs(spark, root)
-    runs = depth.depth_tile_runs(_reads(spark, root), contigs, targets)
-    return depth.scope_histograms(runs, _target_overlaps(spark, root, targets), targets, contigs)
-
-
-def _scoped_once(spark: SparkSession, root: str) -> DataFrame:
-    """As ``_scoped``, with each read in one of two parts: where the panel lies, both scopes come from the same runs."""
+    """Bases at each depth in both scopes.  Tiles on and off the panel are computed apart, so both scopes share the runs on it."""
     reads, contigs = _reads(spark, root), _contigs(spark, root)
     lines = depth.scope_lines(_targets(spark, root), contigs)
     off_panel = depth.depth_tile_runs(reads, contigs, lines, off_panel=True)
@@ -348,7 +342,7 @@ def _scoped_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def depth_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return depth.depth_distribution(_scoped_once(spark, root))
+    return depth.depth_distribution(_scoped(spark, root))
 
 
 def depth_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -325,7 +325,7 @@ def test_scopes_from_two_parts_equal_those_of_all_runs(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, wanted))
 
 
-@pytest.mark.parametrize("job", [jobs.depth_distribution])
+@pytest.mark.parametrize("job", [jobs.depth_distribution, jobs.depth_summary])
 def test_depth_of_a_tile_is_computed_once_for_both_scopes(spark, sf001, monkeypatch, job):
     made, compute = [], depth.depth_tile_runs
     monkeypatch.setattr(depth, "depth_tile_runs", lambda *args, **options: made.append(compute(*args, **options)) or made[-1])
