@@ -332,3 +332,18 @@ def test_depth_of_a_tile_is_computed_once_for_both_scopes(spark, sf001, monkeypa
     job(spark, sf001)
     tiles = [{tuple(r) for r in runs.select("chrom", "tile").distinct().collect()} for runs in made]
     assert sum(map(len, tiles)) == len(set().union(*tiles)) > 0
+
+
+def test_reads_beside_the_targets_are_left_out(spark):
+    """The panel has an empty line, one across a tile's edge, one beyond the contig's end and one line number twice."""
+    contigs = spark.createDataFrame([("chr1", 500), ("chr2", 300)], "chrom string, length bigint")
+    lines = [(1, "chr1", 20, 30), (2, "chr1", 190, 215), (3, "chr1", 340, 340), (4, "chr1", 480, 520), (4, "chr2", 10, 12), (5, "chr7", 0, 9)]
+    targets = spark.createDataFrame(lines, "ord bigint, chrom string, start_pos bigint, end_pos bigint")
+    rows = [(f"S{k % 2}", f"r{k}", 0, f"chr{1 + k % 2}", 11 * k % 510 - 6, k % 3, "6M4N7M") for k in range(90)]
+    # one mate lies on the first target, the other one beside it
+    mates = [("S0", "m", 99, "chr1", 22, 60, "10M"), ("S0", "m", 147, "chr1", 29, 60, "10M"), ("S0", "n", 99, "chr1", 27, 60, "5M"), ("S0", "n", 147, "chr1", 31, 60, "9M")]
+    reads = spark.createDataFrame(rows + rows[:9] + mates + [("BESIDE", "b", 0, "chr1", 60, 60, "10M")], READ_SCHEMA)
+    everywhere, near = (depth.depth_tile_runs(reads, contigs, targets, 100, on_panel=x) for x in (False, True))
+    found, wanted = (sorted(map(tuple, depth.run_target_overlaps(x, targets, 100, 10).collect())) for x in (near, everywhere))
+    assert found == wanted and {x[0] for x in found} == {"S0", "S1", "BESIDE"}
+    assert {r["depth"] for r in near.where("sample = 'BESIDE'").collect()} == {0}
